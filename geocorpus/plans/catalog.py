@@ -27,7 +27,10 @@ from geocorpus.operators import updates as U
 from geocorpus.operators import validation as V
 from geocorpus.operators.cleaning import apply_text_step
 from geocorpus.operators.dedup import dedup_keep_first as _dedup
+from geocorpus.plans import job as JB
 from geocorpus.plans import stages as ST
+from geocorpus.session import new_work_dir
+from geocorpus.sinks import batches as K
 from geocorpus.sources import archives as AR
 from geocorpus.sources import jsonl as J
 from geocorpus.sources import manifest as M
@@ -360,3 +363,142 @@ def text_country_classifier(spark: SparkSession, folder: str, country: str = "in
 
 def infer_missing_country(spark: SparkSession, folder: str) -> DataFrame:
     return LR.infer_missing_country(TB.posts(spark, folder))
+
+
+# Jobs that write.  Each run gets a fresh folder under the session's shared
+# checkpoint folder; the returned DataFrame reads back what the run wrote.
+
+def _job(spark: SparkSession, purpose: str, country: str = "in", label: str = "india") -> JB.CorpusJob:
+    return JB.CorpusJob(spark, new_work_dir(spark, purpose), country, label)
+
+
+def _text_posts(spark: SparkSession, folder: str, job: JB.CorpusJob) -> DataFrame:
+    """Posts parsed from the update batch's raw lines; bad lines are written to the quarantine table."""
+    parsed = J.parse_lines(J.data_lines(TB.post_lines(spark, folder)))
+    K.write_parquet(parsed, job.path("parsed_lines"))
+    stored = spark.read.parquet(job.path("parsed_lines"))
+    K.write_parquet(stored.where(F.col("reason").isNotNull()).select("member", "line_no", "line", "reason", "file_name"),
+                    job.path("quarantine"))
+    good = stored.where(F.col("reason").isNull()).select(
+        "file_name", F.col("line_no").alias("seq"), "tweet_id", "created_at", "user_location", "geo", "place",
+        "tweet_locations")
+    return J.as_posts(good)
+
+
+def regional_corpus(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
+    """Run the corpus job over every daily batch; returns the corpus rows it wrote."""
+    job = _job(spark, "corpus", country, label)
+    done = job.run(_daily(spark, folder), TB.posts(spark, folder), TB.texts(spark, folder))
+    return job.corpus(done)
+
+
+def date_range_run(spark: SparkSession, folder: str, start: str = M.DEFAULT_START, end: str = M.DEFAULT_END,
+                   include_update: bool = False) -> DataFrame:
+    """Run the job for an inclusive date range (and optionally the update batch); returns their summary rows."""
+    job = _job(spark, "date-range")
+    manifest = M.scan_extra_batch(spark, TB.batch_files(spark, folder), start, end, include_update)
+    posts = TB.posts(spark, folder)
+    cols = posts.columns
+    if include_update:
+        posts = posts.unionByName(_text_posts(spark, folder, job).select(*cols))
+    job.run(manifest, posts, TB.texts(spark, folder))
+    names = [r[0] for r in manifest.select("file_name").collect()]
+    return job.summary(names)
+
+
+def update_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Process the undated update batch like a day; returns its corpus rows."""
+    job = _job(spark, "update-batch")
+    posts = _text_posts(spark, folder, job)
+    manifest = spark.range(1).select(F.lit(TB.UPDATE_BATCH).alias("file_name"))
+    done = job.run(manifest, posts, TB.texts(spark, folder))
+    return job.corpus(done)
+
+
+def _stored_merged(spark: SparkSession, folder: str) -> DataFrame:
+    return MC.type_merged_rows(TB.merged_checkpoint(spark, folder))
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the stopped job from its stage log and merged checkpoint; returns the corpus rows written now."""
+    job = _job(spark, "restart")
+    done = job.run(_daily(spark, folder), TB.posts(spark, folder), TB.texts(spark, folder),
+                   stage_log=TB.stage_runs(spark, folder), stored_merged=_stored_merged(spark, folder))
+    return job.corpus(done)
+
+
+def resume_from_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the stored merged rows and write their corpus, without rereading posts or texts."""
+    job = _job(spark, "resume")
+    merged = _stored_merged(spark, folder)
+    batches = sorted(r[0] for r in merged.select("file_name").distinct().collect())
+    job.clean_stage(merged, batches)
+    job.mark(batches, ["clean"])
+    return job.corpus(batches)
+
+
+def reuse_hydrated(spark: SparkSession, folder: str, country: str = "in") -> DataFrame:
+    """Selected ids of daily batches whose lookup has not completed (failed lookups are redone)."""
+    pending = _daily(spark, folder).select("file_name").join(
+        ST.completed_batches(TB.stage_runs(spark, folder), "hydrate"), "file_name", "left_anti")
+    posts = TB.posts(spark, folder).select("file_name", "seq", "tweet_id", "tweet_locations")
+    sel = C.selected_posts(posts, country).where(F.col("tweet_id").isNotNull())
+    return sel.join(F.broadcast(pending), "file_name", "left_semi").select("file_name", "tweet_id").distinct()
+
+
+def sink_id_list(spark: SparkSession, folder: str, country: str = "in") -> DataFrame:
+    """Write each batch's selected ids as a header-less text list; returns what was written."""
+    job = _job(spark, "ids")
+    posts = TB.posts(spark, folder).select("file_name", "seq", "tweet_id", "tweet_locations")
+    K.write_id_list(C.selected_posts(posts, country), job.path("ids"))
+    if not K.exists(spark, job.path("ids")):
+        return spark.createDataFrame([], "file_name string, tweet_id string")
+    back = spark.read.option("basePath", job.path("ids")).schema("value string, file_name string").text(job.path("ids"))
+    return back.select("file_name", F.col("value").alias("tweet_id"))
+
+
+def sink_merged(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
+    """Write the merged rows per batch as a typed checkpoint and a CSV export; returns the checkpoint."""
+    job = _job(spark, "merged", country, label)
+    merged = merge_content(spark, folder, country, label)
+    cols = merged.columns
+    K.write_parquet(merged, job.path("merged"))
+    back = spark.read.parquet(job.path("merged"))
+    K.write_csv(back, job.path("merged_csv"))
+    return back.select(*cols)
+
+
+def sink_cleaned(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
+    """Write the corpus of daily batches whose clean stage has not completed; returns what was written."""
+    job = _job(spark, "cleaned", country, label)
+    pending = _daily(spark, folder).select("file_name").join(
+        ST.completed_batches(TB.stage_runs(spark, folder), "clean"), "file_name", "left_anti")
+    names = sorted(r[0] for r in pending.collect())
+    posts = TB.posts(spark, folder).where(F.col("file_name").isin(names))
+    corpus = C.regional_corpus(posts, TB.texts(spark, folder), country, label)
+    K.write_csv(corpus.select("tweet_id", "full_text", f"is_user_{label}_based", "file_name"), job.path("cleaned"))
+    job.mark(names, ["clean"])
+    return job.corpus(names)
+
+
+def sink_summary(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
+    """Append summary rows of daily batches without a completed summary; returns the appended rows."""
+    job = _job(spark, "summary", country, label)
+    pending = _daily(spark, folder).join(
+        ST.completed_batches(TB.stage_runs(spark, folder), "summary"), "file_name", "left_anti")
+    rows = S.batch_summary(pending, TB.posts(spark, folder), TB.texts(spark, folder), country, label)
+    K.append_summary(rows, job.path("summary"))
+    return job.summary()
+
+
+def merge_corpus(spark: SparkSession, folder: str, start: str = "2020-02-06", end: str = "2020-02-20") -> DataFrame:
+    """Replace whole batches of the stored corpus with a fresh run's rows for a date range."""
+    job = _job(spark, "merge-corpus")
+    stored = C.clean_corpus(_stored_merged(spark, folder))
+    K.write_parquet(stored, job.path("corpus"))
+    days = M.scan_date_range(spark, TB.batch_files(spark, folder), start, end).select("file_name")
+    names = sorted(r[0] for r in days.collect())
+    posts = TB.posts(spark, folder).where(F.col("file_name").isin(names))
+    incoming = C.regional_corpus(posts, TB.texts(spark, folder))
+    K.replace_batches(spark, job.path("corpus"), incoming, names)
+    return spark.read.parquet(job.path("corpus")).select("file_name", "tweet_id", "full_text", "is_user_india_based")
