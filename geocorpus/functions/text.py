@@ -15,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space: U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A,
-# U+2028, U+2029, U+202F, U+205F, U+3000.  Used inside brackets.
-WS = r"\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# White space, as inclusive code-point ranges: U+0009-000D, U+001C-0020,
+# U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WS_RANGES = ((0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
+             (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000))
+# The same set as the body of a regex character class, and as a plain string.
+WS = "".join(rf"\x{{{a:X}}}" if a == b else rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in WS_RANGES)
+WS_CHARS = "".join(chr(c) for a, b in WS_RANGES for c in range(a, b + 1))
 
 # Entity patterns.  URL: scheme or www. plus the following non-space run.
 # Mention: @ plus ASCII word characters.  Hashtag: # plus Unicode letters,
@@ -70,9 +74,19 @@ def strip_hashtags(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), HASHTAG_PATTERN, "")
 
 
+def _if_contains(c: Column, needles: tuple[str, ...], rewrite: Column) -> Column:
+    """``rewrite`` only where ``c`` contains one of ``needles``; a plain substring
+    test skips the regex on the many texts that cannot match."""
+    test = c.contains(needles[0])
+    for n in needles[1:]:
+        test = test | c.contains(n)
+    return F.when(test, rewrite).otherwise(c)
+
+
 def strip_reserved(c: Column | str) -> Column:
     """Replace each run of the reserved words RT and FAV by one space."""
-    return F.regexp_replace(_col(c), RESERVED_PATTERN, " ")
+    c = _col(c)
+    return _if_contains(c, ("RT", "FAV"), F.regexp_replace(c, RESERVED_PATTERN, " "))
 
 
 def strip_emoji(c: Column | str) -> Column:
@@ -97,7 +111,7 @@ def collapse_whitespace(c: Column | str) -> Column:
 
 def trim_whitespace(c: Column | str) -> Column:
     """Remove white space, in the wide sense above, at both ends."""
-    return F.regexp_replace(_col(c), rf"^[{WS}]+|[{WS}]+\z", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def lower_trim(c: Column | str) -> Column:
@@ -128,7 +142,7 @@ def tokenize_entities(c: Column | str) -> Column:
     a later entity pattern matches on its own, so they are never rewritten.
     """
     out = F.regexp_replace(_col(c), URL_PATTERN, _quote_replacement(URL_TOKEN))
-    out = F.regexp_replace(out, RESERVED_PATTERN, _quote_replacement(RESERVED_TOKEN))
+    out = _if_contains(out, ("RT", "FAV"), F.regexp_replace(out, RESERVED_PATTERN, _quote_replacement(RESERVED_TOKEN)))
     out = F.regexp_replace(out, MENTION_PATTERN, _quote_replacement(MENTION_TOKEN))
     out = F.regexp_replace(out, HASHTAG_PATTERN, _quote_replacement(HASHTAG_TOKEN))
     out = F.regexp_replace(out, EMOJI_PATTERN, _quote_replacement(EMOJI_TOKEN))

@@ -1,0 +1,19 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row work, if the plan has fewer partitions.
+
+    A table stored as one large file with few row groups scans as only a
+    handful of tasks; a round-robin repartition lets the text cleaning use
+    every core.  Big inputs already have many more partitions than cores and
+    are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
