@@ -17,7 +17,7 @@ from geocorpus.functions.text import clean_text
 from geocorpus.operators.dedup import dedup_keep_first
 from geocorpus.operators.locations import filter_country_posts, refine
 from geocorpus.operators.partitioning import spread_for_cores
-from geocorpus.schemas import author_flag, mention_flag
+from geocorpus.schemas import author_flag
 
 
 def selected_posts(posts: DataFrame, country: str = "in") -> DataFrame:
