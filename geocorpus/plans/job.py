@@ -130,12 +130,30 @@ class CorpusJob:
         return K.read_corpus_csv(self.spark, self.path("cleaned"), batches).withColumnRenamed(
             "is_user_india_based", author_flag(self.label))
 
+    def post_counts(self, posts: DataFrame, batches: list[str]) -> DataFrame:
+        """Post counts of ``batches``: stored with the merged stage where this job
+        merged them, recomputed from ``posts`` only for the others."""
+        stored_path = self.path("post_counts")
+        have: list[str] = []
+        parts = []
+        if K.exists(self.spark, stored_path):
+            stored = self.spark.read.parquet(stored_path).where(F.col("file_name").isin(batches))
+            have = sorted(r[0] for r in stored.select("file_name").distinct().collect())
+            parts.append(stored.select("file_name", *summary_names(self.label)[:3]))
+        rest = [b for b in batches if b not in have]
+        if rest or not parts:
+            fresh = _flagged_deduped(posts.where(F.col("file_name").isin(rest)), self.country, self.label)
+            parts.append(post_counts(fresh, self.label))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def summary_stage(self, manifest: DataFrame, posts: DataFrame, merged: DataFrame, batches: list[str]) -> DataFrame:
         """Summary rows of ``batches`` from the stored stages; appended once per batch."""
         names = list(summary_names(self.label))
         todo = manifest.where(F.col("file_name").isin(batches)).select("file_name").distinct()
-        counts = post_counts(_flagged_deduped(posts.where(F.col("file_name").isin(batches)), self.country, self.label),
-                             self.label)
+        counts = self.post_counts(posts, batches)
         cov = merged.groupBy("file_name").agg(F.count("full_text").alias(names[3]),
                                               F.count_if(F.col("full_text").isNull()).alias(names[4]))
         flag = F.col(author_flag(self.label))
