@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for catalog jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for catalog jobs whose result SQL can state.
 
 Each constant computes, over views named after the input tables, what the
 catalog function of the same name returns; the tests compare the two.  The

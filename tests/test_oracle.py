@@ -1,4 +1,4 @@
-"""Each catalog job equals its reference SQL run by DuckDB over the same tables."""
+"""Each catalog job equals its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["medium", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, folder_name, name):
+def test_matches_expected_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     got = rows_of_spark(getattr(catalog, name)(spark, folder))
     want = rows_of_duck(duck(folder), CASES[name])
