@@ -1,6 +1,6 @@
 """Words and word shingles of texts as numpy arrays of 64-bit hashes.
 
-Words are runs of bytes other than the six ASCII white-space characters, with
+Texts are UTF-8 bytes.  Words are runs of bytes other than the six ASCII white-space characters, with
 A-Z lower-cased.  Everything here runs inside a task, on one text at a time.
 """
 
@@ -13,9 +13,9 @@ SHINGLE_WORDS = 5
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def lower_words(text: str | None) -> list[bytes]:
-    """The words of a text as UTF-8 bytes, in order; none for null and blank texts."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
+def lower_bytes(text: bytes) -> bytes:
+    """A UTF-8 text with A-Z lower-cased."""
+    return text.translate(_LOWER)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -24,13 +24,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word of the text, in order."""
-    words = lower_words(text)
+    words = lower_bytes(text).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
+def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the text's word shingles; a shorter text is one shingle, a blank one has none."""
     hashes = word_hashes(text)
     if not len(hashes):
