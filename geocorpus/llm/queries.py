@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocorpus.llm.batches import tokenizer_file
+from geocorpus.llm.batches import text_hash_bucket, tokenizer_file
+from geocorpus.llm.exact_dedup import dedup_texts
+from geocorpus.llm.jaccard_join import jaccard_groups
+from geocorpus.llm.language_model import score_texts
+from geocorpus.llm.line_dedup import dedup_lines
 from geocorpus.llm.mixing import mix_sources
+from geocorpus.llm.near_vectors import near_vectors
 from geocorpus.llm.packing import pack_documents
+from geocorpus.llm.quality import fit_quality, score_quality
 from geocorpus.llm.token_counts import count_tokens
 from geocorpus.llm.url_rules import judge_urls
 from geocorpus.sources.tables import table
@@ -18,6 +24,43 @@ SEQUENCE_TOKENS = 4096
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
+GOOD_SCORE = 0.3
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal up to white space, and which of them stays."""
+    return dedup_texts(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents connected by word shingles that are three quarters the same."""
+    return jaccard_groups(table(spark, folder, "documents"))
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that many sources share."""
+    return dedup_lines(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels; the others are held out."""
+    docs, held_out = table(spark, folder, "documents"), text_hash_bucket("doc_id", 5) == 0
+    model = fit_quality(docs, table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings connected by a cosine of 0.93 or more within their label."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them, and under word counts alone."""
+    held_out = text_hash_bucket("doc_id", 7) == 2
+    scores = score_texts(table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that gives sources their target weights."""
     mixed = mix_sources(table(spark, folder, "documents"))
