@@ -116,7 +116,9 @@ def dedup_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                .select("doc", "digest", "points", suspect.alias("suspect")))
     suspects = checked.where("suspect")
     first = F.min(F.struct((-F.col("points")).alias("p"), F.col("doc").isNull().alias("n"), "doc"))
-    groups = suspects.groupBy(F.col("digest").alias("_digest")).agg(first["doc"].alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written out, so that the join below reads two shuffles and Spark can split a text with very many copies.
+    groups = stored(suspects.groupBy(F.col("digest").alias("_digest"))
+                    .agg(first["doc"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     alone = checked.where("not suspect").select("doc", "digest", F.col("doc").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
     grouped = suspects.join(groups, F.col("digest") == F.col("_digest")).select("doc", "digest", "keep_id", "group_size")
     return alone.unionAll(grouped).select(F.col("doc").alias(id_col), "keep_id", "group_size", F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"),
