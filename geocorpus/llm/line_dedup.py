@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geocorpus.llm.batches import stored
+
 MIN_SITES = 5
 SKETCH_LOG2 = 8
 DOUBT = 0.3  # relative; over four standard errors of a sketch with 2**8 registers
@@ -34,8 +36,9 @@ def _occurrences(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
 def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Keys of the lines that appear on at least ``min_sites`` distinct sites (``line``)."""
     found = _occurrences(docs, text_col, site_col)
-    estimates = (found.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"))
-                 .where(F.col("sites") >= min_sites * (1 - DOUBT)))
+    # Written out, so that the join below reads two shuffles and Spark can split a line on very many pages.
+    estimates = stored(found.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"))
+                       .where(F.col("sites") >= min_sites * (1 - DOUBT)), "line-spread")
     sure = estimates.where(F.col("sites") > min_sites * (1 + DOUBT)).select("line")
     near = estimates.where(F.col("sites") <= min_sites * (1 + DOUBT)).select("line")
     counted = (found.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
@@ -69,4 +72,4 @@ def remove_boilerplate(docs: DataFrame, boilerplate: DataFrame, id_col: str = "d
 
 def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Remove from ``docs`` the lines that they share across at least ``min_sites`` sources."""
-    return remove_boilerplate(docs, spread_lines(docs, min_sites))
+    return remove_boilerplate(docs, stored(spread_lines(docs, min_sites), "boilerplate-lines"))
