@@ -54,20 +54,20 @@ def remove_boilerplate(docs: DataFrame, boilerplate: DataFrame, id_col: str = "d
     deduplication of documents to choose one copy.  Null texts stay null, with
     no lines.  Rows with equal ids are cleaned each by its own lines.
     """
-    lines = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.transform(lines_of(F.col(text_col)), line_key))).alias("line"))
-    hits = (lines.join(boilerplate, "line", "left_semi").where("_id is not null")
-            .groupBy("_id").agg(F.collect_set("line").alias("_hits")))
-    kept = F.filter(lines_of(F.col(text_col)), lambda line: ~F.array_contains("_hits", line_key(line)))
+    lines = docs.select(F.col(id_col).alias("__line_id"), F.explode(F.array_distinct(F.transform(lines_of(F.col(text_col)), line_key))).alias("line"))
+    hits = (lines.join(boilerplate, "line", "left_semi").where("__line_id is not null")
+            .groupBy("__line_id").agg(F.collect_set("line").alias("__line_hits")))
+    kept = F.filter(lines_of(F.col(text_col)), lambda line: ~F.array_contains("__line_hits", line_key(line)))
     rest = F.array_join(kept, "\n")
     total = F.coalesce(F.size(lines_of(F.col(text_col))), F.lit(0))
-    cut = F.when(F.col("_hits").isNotNull() & (F.length(F.col("_rest")) * 2 > F.length(text_col)), True).otherwise(False)
-    joined = (docs.drop("n_lines", "n_removed").join(hits, F.col(id_col) == F.col("_id"), "left")
-              .withColumn("_rest", F.when(F.col("_hits").isNotNull(), rest)).withColumn("_cut", cut))
+    cut = F.when(F.col("__line_hits").isNotNull() & (F.length(F.col("__line_rest")) * 2 > F.length(text_col)), True).otherwise(False)
+    joined = (docs.drop("n_lines", "n_removed").join(hits, F.col(id_col) == F.col("__line_id"), "left")
+              .withColumn("__line_rest", F.when(F.col("__line_hits").isNotNull(), rest)).withColumn("__line_cut", cut))
     n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(total)
-    left = F.size(lines_of(F.col("_rest")))
-    return (joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.when(F.col("_cut"), F.col("n_lines") - left).otherwise(0))
-            .withColumn(text_col, F.when(F.col("_cut"), F.col("_rest")).otherwise(F.col(text_col)))
-            .select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed"))
+    left = F.size(lines_of(F.col("__line_rest")))
+    return (joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.when(F.col("__line_cut"), F.col("n_lines") - left).otherwise(0))
+            .withColumn(text_col, F.when(F.col("__line_cut"), F.col("__line_rest")).otherwise(F.col(text_col)))
+            .select(*[c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")], "n_lines", "n_removed"))
 
 
 def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:

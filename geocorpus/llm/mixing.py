@@ -89,25 +89,25 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
     added = ["size", "source_size", "target", "taken", "positions"]
     sized = docs.drop(*added).withColumn("size", word_count())
     targets = (source_targets(sized.select("source", "size"), cycle, share)
-               .select(source_key("_source").alias("_key"), "source_size", "target", "slope"))
+               .select(source_key("_source").alias("__mix_key"), "source_size", "target", "slope"))
     order = F.xxhash64(F.lit(6), F.col("doc_id"))
-    keyed = sized.withColumns({"_key": source_key("source"), "_order": order, "_slice": F.pmod(order, F.lit(SLICES)).cast("int")})
-    before = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (keyed.groupBy("_key", "_slice").agg(F.sum("size").alias("_sum"))
-              .select("_key", "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
-              .join(F.broadcast(targets), "_key"))
-    within = (Window.partitionBy("_key", "_slice").orderBy("_order", "doc_id", "size")
+    keyed = sized.withColumns({"__mix_key": source_key("source"), "__mix_order": order, "__mix_slice": F.pmod(order, F.lit(SLICES)).cast("int")})
+    before = Window.partitionBy("__mix_key").orderBy("__mix_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (keyed.groupBy("__mix_key", "__mix_slice").agg(F.sum("size").alias("__mix_sum"))
+              .select("__mix_key", "__mix_slice", F.coalesce(F.sum("__mix_sum").over(before), F.lit(0)).alias("__mix_base"))
+              .join(F.broadcast(targets), "__mix_key"))
+    within = (Window.partitionBy("__mix_key", "__mix_slice").orderBy("__mix_order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    middle = F.col("_base") + F.col("_sum") - F.col("size") / 2
+    middle = F.col("__mix_base") + F.col("__mix_sum") - F.col("size") / 2
     passes = F.array(*[middle + k * F.col("source_size") for k in range(MOST_PASSES)])
     taken = F.filter(passes, lambda at: (at < F.col("target")) & (F.col("size") > 0))
-    return (keyed.withColumn("_sum", F.sum("size").over(within)).join(slices, ["_key", "_slice"])
+    return (keyed.withColumn("__mix_sum", F.sum("size").over(within)).join(slices, ["__mix_key", "__mix_slice"])
             .withColumn("positions", F.transform(taken, lambda at: schedule_time(at / F.col("target"), F.col("slope"))))
             .withColumn("taken", F.size("positions") * F.col("size"))
-            .select(*[c for c in docs.columns if c not in added], *added))
+            .select(*[c for c in docs.columns if c.lower() not in added], *added))
 
 
 def training_order(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """One row per pass that takes a document, sorted over all partitions by training time."""
-    return (mixed.select(*columns, F.explode("positions").alias("_position"))
-            .repartitionByRange(F.col("_position"), F.col("doc_id")).sortWithinPartitions("_position", "doc_id").select(*columns))
+    return (mixed.select(*columns, F.explode("positions").alias("__mix_position"))
+            .repartitionByRange(F.col("__mix_position"), F.col("doc_id")).sortWithinPartitions("__mix_position", "doc_id").select(*columns))

@@ -70,8 +70,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
                 .withColumns(filter_bits(F.col("rule"))).join(F.broadcast(bits), "_block").where(hit).select("host", "path", "rule"))
     won = (possible.join(rules, "rule").groupBy("host", "path")
            .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("won"))
-           .select(F.col("host").alias("_host"), F.col("path").alias("_path"), "won.rule", "won.verdict"))
+           .select(F.col("host").alias("__rule_host"), F.col("path").alias("__rule_path"), "won.rule", "won.verdict"))
     located = pages.drop(*added).withColumns({"host": host_of(url_col), "path": path_of(url_col)})
-    return (located.join(won, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
+    return (located.join(won, (F.col("host") == F.col("__rule_host")) & (F.col("path") == F.col("__rule_path")), "left")
             .withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
-            .select(*[c for c in pages.columns if c not in added], *added))
+            .select(*[c for c in pages.columns if c.lower() not in added], *added))
