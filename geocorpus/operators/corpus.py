@@ -16,7 +16,6 @@ from geocorpus.functions import locations as L
 from geocorpus.functions.text import clean_text
 from geocorpus.operators.dedup import dedup_keep_first
 from geocorpus.operators.locations import filter_country_posts, refine
-from geocorpus.operators.partitioning import spread_for_cores
 from geocorpus.schemas import author_flag
 
 
@@ -88,7 +87,7 @@ def joined_text(posts: DataFrame, texts: DataFrame, country: str = "in", label:
 def text_facts(texts: DataFrame) -> DataFrame:
     """Per text id: records, records with text, records with null text, records that clean to non-empty."""
     kept = F.coalesce(clean_text("full_text") != F.lit(""), F.lit(False))
-    return spread_for_cores(texts.select("id", "full_text")).groupBy(F.col("id").alias("__fact_id")).agg(
+    return texts.select("id", "full_text").groupBy(F.col("id").alias("__fact_id")).agg(
         F.count(F.lit(1)).alias("__n_records"),
         F.count("full_text").alias("__n_with_text"),
         F.count_if(F.col("full_text").isNull()).alias("__n_null_text"),

@@ -32,7 +32,7 @@ def labelled_texts(posts: DataFrame, texts: DataFrame, country: str = "in") -> D
         "file_name", "tweet_id", L.mentions_country(country).cast("double").alias("label"))
     t = texts.select(F.col("id").alias("__id"), clean_text("full_text").alias("text"))
     j = d.join(t, d["tweet_id"] == t["__id"], "inner")
-    return j.where(F.col("text").isNotNull()).select("file_name", "tweet_id", "text", "label")
+    return j.where(F.col("text") != "").select("file_name", "tweet_id", "text", "label")
 
 
 def text_pipeline(reg: float = 0.01, max_iter: int = 30) -> Pipeline:
@@ -70,17 +70,16 @@ def score_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def text_country_classifier(posts: DataFrame, texts: DataFrame, country: str = "in") -> DataFrame:
-    """Train on posts' location flags, then score text records that match no post.
+    """Train on all posts' location flags, then score text records that match no post.
 
     Returns one row per orphan text record with non-empty cleaned text:
     ``id``, cleaned ``text``, ``probability`` of mentioning the country and
     ``predicted`` (0/1).
     """
-    train, _ = split_by_hash(labelled_texts(posts, texts, country))
-    model = fit_country_classifier(train)
+    model = fit_country_classifier(labelled_texts(posts, texts, country))
     ids = posts.where(F.col("tweet_id").isNotNull()).select(F.col("tweet_id").alias("__pid"))
     orphans = texts.join(ids, texts["id"] == ids["__pid"], "left_anti").select("id", clean_text("full_text").alias("text"))
-    orphans = orphans.where(F.col("text").isNotNull())
+    orphans = orphans.where(F.col("text") != "")
     return score_texts(model, orphans)
 
 

@@ -10,17 +10,19 @@ from geocorpus.operators.profiles import rank_top
 
 
 def corpus_term_rows(corpus: DataFrame) -> DataFrame:
-    """One row per distinct term of each corpus row: ``file_name``, ``term``, ``n`` (its count in the row).
+    """Terms of each corpus row as ``file_name``, ``term``, ``n`` and ``r``.
 
-    Terms are the pieces of the cleaned text split at single spaces (cleaned
-    text has no double or edge spaces, so no piece is empty).  Counting inside
-    the row keeps this a narrow projection: no row key, no extra shuffle, and
-    the same answer however often a task is retried.
+    Every occurrence gives a row with ``n`` 1, every distinct term of a text one more
+    with ``r`` 1, so that plain sums count occurrences and texts in time
+    proportional to the text.  Terms are the pieces of the cleaned text split at single spaces
+    (cleaned text has no double or edge spaces, so no piece is empty).
     """
     terms = F.split(F.col("full_text"), " ")
-    per_term = F.transform(F.array_distinct(terms),
-                           lambda t: F.struct(t.alias("term"), F.size(F.filter(terms, lambda x: x == t)).alias("n")))
-    return corpus.select("file_name", F.inline(per_term))
+
+    def counted(items: F.Column, n: int) -> F.Column:
+        return F.transform(items, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(1 - n).alias("r")))
+
+    return corpus.select("file_name", F.inline(F.concat(counted(terms, 1), counted(F.array_distinct(terms), 0))))
 
 
 def corpus_term_counts(corpus: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def corpus_term_counts(corpus: DataFrame) -> DataFrame:
     more shuffle than a rare one.
     """
     return corpus_term_rows(corpus).groupBy("term").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("rows"))
+        F.sum("n").cast("bigint").alias("occurrences"), F.sum("r").cast("bigint").alias("rows"))
 
 
 def daily_top_terms(corpus: DataFrame, k: int = 10) -> DataFrame:

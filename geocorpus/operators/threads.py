@@ -43,7 +43,7 @@ def reply_thread_roots(texts: DataFrame, checkpoint: bool = True) -> DataFrame:
     state = edges.select(
         "id",
         F.when(F.col("parent_known"), F.col("parent")).otherwise(F.col("id")).alias("ptr"),
-        F.when(F.col("parent_known"), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
+        F.when(F.col("parent_known"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("hops"),
         (~F.col("parent_known")).alias("done"))
     for _ in range(max_rounds):
         nxt = state.select(F.col("id").alias("__a"), F.col("ptr").alias("__aptr"),

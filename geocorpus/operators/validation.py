@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geocorpus.schemas import SINGLE_LOCATIONS
 
 # A well-formed country code: exactly two lower-case ASCII letters.
-COUNTRY_CODE_PATTERN = r"^[a-z]{2}$"
+COUNTRY_CODE_PATTERN = r"\A[a-z]{2}\z"
 
 
 def _bad_code(code: F.Column) -> F.Column:

@@ -453,7 +453,8 @@ def sink_id_list(spark: SparkSession, folder: str, country: str = "in") -> DataF
     K.write_id_list(C.selected_posts(posts, country), job.path("ids"))
     if not K.exists(spark, job.path("ids")):
         return spark.createDataFrame([], "file_name string, tweet_id string")
-    back = spark.read.option("basePath", job.path("ids")).schema("value string, file_name string").text(job.path("ids"))
+    # Read as one-column CSV: unlike the text reader, it takes a folder without any batch.
+    back = spark.read.schema("value string, file_name string").csv(job.path("ids"))
     return back.select("file_name", F.col("value").alias("tweet_id"))
 
 

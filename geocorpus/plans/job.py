@@ -3,6 +3,7 @@
 Layout under the job's root folder (all tables partitioned by ``file_name``):
 
 ==============  =========================================================
+``selected``    the selected posts, deduplicated and flattened (Parquet)
 ``ids``         selected post ids, text, one per line (no header)
 ``hydrated``    text records looked up per batch (Parquet)
 ``merged``      selected posts joined to their text, typed (Parquet)
@@ -101,23 +102,25 @@ class CorpusJob:
         if not batches:
             return
         posts = posts.where(F.col("file_name").isin(batches))
-        deduped = dedup_keep_first(posts)
-        selected = filter_country_posts(deduped, self.country)
+        selected = refine(filter_country_posts(dedup_keep_first(posts), self.country), self.country, self.label)
+        selected = self.store("selected", selected, batches)
         K.write_id_list(selected, self.path("ids"))
-        ids = read_id_lists(self.spark, self.path("ids"), batches)
-        hydrated = ids.join(texts, ids["__id"] == texts["id"], "inner").drop("__id")
-        K.write_parquet(hydrated, self.path("hydrated"))
-        stored = self.spark.read.parquet(self.path("hydrated")).where(F.col("file_name").isin(batches))
-        merged = C.merge_content(refine(selected, self.country, self.label), stored, batch_keyed=True)
-        K.write_parquet(merged, self.path("merged"))
-        K.write_csv(self.spark.read.parquet(self.path("merged")).where(F.col("file_name").isin(batches)),
-                    self.path("merged_csv"))
+        ids = selected.where(F.col("tweet_id").isNotNull()).select("file_name", F.col("tweet_id").alias("__id")).distinct()
+        hydrated = self.store("hydrated", ids.join(texts, ids["__id"] == texts["id"], "inner").drop("__id"), batches)
+        merged = self.store("merged", C.merge_content(selected, hydrated, batch_keyed=True), batches)
+        K.write_csv(merged, self.path("merged_csv"))
         counts = post_counts(_flagged_deduped(posts, self.country, self.label), self.label)
         K.write_parquet(counts, self.path("post_counts"))
         self.mark(batches, ["filter", "hydrate", "merge"])
 
+    def store(self, name: str, rows: DataFrame, batches: list[str]) -> DataFrame:
+        """Write a stage table and read the batches' rows back; none if the stage selected nothing."""
+        K.write_parquet(rows, self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).where(F.col("file_name").isin(batches)).select(*rows.columns)
+
     def merged_rows(self, batches: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path("merged")).where(F.col("file_name").isin(batches))
+        columns = f"file_name string, tweet_id bigint, full_text string, {author_flag(self.label)} int"
+        return self.spark.read.schema(columns).parquet(self.path("merged")).where(F.col("file_name").isin(batches))
 
     def clean_stage(self, merged: DataFrame, batches: list[str]) -> None:
         """Clean the merged rows once and write the corpus of ``batches``."""
@@ -137,7 +140,8 @@ class CorpusJob:
         have: list[str] = []
         parts = []
         if K.exists(self.spark, stored_path):
-            stored = self.spark.read.parquet(stored_path).where(F.col("file_name").isin(batches))
+            columns = ", ".join(["file_name string", *(f"{n} bigint" for n in summary_names(self.label)[:3])])
+            stored = self.spark.read.schema(columns).parquet(stored_path).where(F.col("file_name").isin(batches))
             have = sorted(r[0] for r in stored.select("file_name").distinct().collect())
             parts.append(stored.select("file_name", *summary_names(self.label)[:3]))
         rest = [b for b in batches if b not in have]
@@ -204,10 +208,3 @@ class CorpusJob:
         self.summary_stage(manifest, posts, merged, processed)
         self.mark(processed, ["clean", "summary"])
         return processed
-
-
-def read_id_lists(spark: SparkSession, path: str, batches: list[str]) -> DataFrame:
-    """Distinct selected ids per batch from the stored id lists."""
-    ids = spark.read.option("basePath", path).schema("value string, file_name string").text(path)
-    return (ids.where(F.col("file_name").isin(batches))
-            .select("file_name", F.col("value").cast("bigint").alias("__id")).distinct())

@@ -49,13 +49,12 @@ def append_parquet(df: DataFrame, path: str) -> None:
 def write_id_list(selected: DataFrame, path: str) -> None:
     """Selected ids, one per line, no header, as exact decimal digits, per batch.
 
-    Rows keep ``seq`` order inside each batch's file (sorted within the
-    partition, no global sort).  A batch with no ids writes nothing.
+    Rows keep ``seq`` order inside a file and over the files of a large batch.  A batch with no ids writes nothing.
     """
     _dynamic(selected.sparkSession)
     ids = selected.where(F.col("tweet_id").isNotNull()).select(
         "file_name", "seq", F.col("tweet_id").cast("string").alias("value"))
-    (ids.repartition("file_name").sortWithinPartitions("file_name", "seq").drop("seq")
+    (ids.repartitionByRange("file_name", "seq").sortWithinPartitions("file_name", "seq").drop("seq")
      .write.mode("overwrite").partitionBy("file_name").text(path))
 
 

@@ -1,36 +1,22 @@
 """Parse raw JSON Lines of a batch into typed posts, setting bad lines aside.
 
-Parsing is one ``from_json`` call with a fixed schema (never inferred), run on
-the executors over raw line rows, so it scales with the number of lines and
-never touches the driver.  A line is a post if, after edge white space and a
-leading byte-order mark are removed, it is one JSON object whose ``tweet_id``
+Every line is parsed once, strictly, into a variant; types are read from it
+with a fixed schema, never inferred.  All of it runs on the executors over raw
+line rows.  A line is a post if, after edge white space and a leading
+byte-order mark are removed, it is exactly one JSON object whose ``tweet_id``
 is an integer (bare, or quoted digits) that fits in 64 bits.  Every other line
-gets a reason instead: ``empty``, ``malformed`` or ``bad_id``.
+gets a reason instead: ``empty``, ``malformed`` or ``bad_id``.  A location of
+another type than an object counts as missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geocorpus.functions.text import WS
 from geocorpus.schemas import LOC, LOC_LIST
 
-_CORRUPT = "_corrupt_record"
-
-# What the JSON reader is asked for: ids as text so quoted and bare ids are
-# both exact, plus a column that catches lines that are not a JSON object.
-LINE_SCHEMA = T.StructType([
-    T.StructField("tweet_id", T.StringType(), True),
-    T.StructField("created_at", T.StringType(), True),
-    T.StructField("user_location", LOC, True),
-    T.StructField("geo", LOC, True),
-    T.StructField("place", LOC, True),
-    T.StructField("tweet_locations", LOC_LIST, True),
-    T.StructField(_CORRUPT, T.StringType(), True),
-])
-
 # Post time as written in the raw files: 'Www Mmm dd HH:MM:SS +0000 yyyy'.  The
 # weekday is dropped before parsing (Spark parses no weekday names).
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
@@ -38,7 +24,7 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 def parse_created_at(c) -> F.Column:
     """UTC timestamp of a raw post time; null if it does not parse."""
-    return F.try_to_timestamp(F.substring(c, 5, 64), F.lit(CREATED_AT_FORMAT))
+    return F.try_to_timestamp(F.substring(c, F.lit(5), F.length(c)), F.lit(CREATED_AT_FORMAT))
 
 
 def _strip_line(c: str) -> F.Column:
@@ -47,23 +33,26 @@ def _strip_line(c: str) -> F.Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed post columns and a ``reason`` (null for good posts) to raw line rows."""
-    body = _strip_line(line_col)
-    parsed = lines.withColumn("__body", body).withColumn(
-        "__j", F.from_json("__body", LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
-    raw_id = F.col("__j.tweet_id")
-    digits = raw_id.rlike(r"^[0-9]+$")
-    tweet_id = F.when(digits, F.expr("try_cast(__j.tweet_id AS BIGINT)"))
+    # Inside brackets, anything after the first object makes the line invalid or a second element.
+    parsed = lines.withColumn("__body", _strip_line(line_col)).withColumn(
+        "__v", F.try_parse_json(F.concat(F.lit("["), "__body", F.lit("]"))))
+
+    def part(path: str, kind: str) -> F.Column:
+        return F.try_variant_get("__v", f"$[0]{path}", kind)
+
+    one_object = F.schema_of_variant(part("", "variant")).startswith("OBJECT") & F.try_variant_get("__v", "$[1]", "variant").isNull()
+    id_type, id_text = F.schema_of_variant(part(".tweet_id", "variant")), part(".tweet_id", "string")
+    whole = (id_type == "BIGINT") | ((id_type == "STRING") & id_text.rlike(r"\A[0-9]+\z"))
+    tweet_id = F.when(whole, id_text.try_cast("bigint"))
     reason = (F.when(F.col("__body") == F.lit(""), F.lit("empty"))
-              .when(F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull(), F.lit("malformed"))
+              .when(~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
               .when(tweet_id.isNull(), F.lit("bad_id")))
     return parsed.select(
         *lines.columns,
         tweet_id.alias("tweet_id"),
-        parse_created_at(F.col("__j.created_at")).alias("created_at"),
-        F.col("__j.user_location").alias("user_location"),
-        F.col("__j.geo").alias("geo"),
-        F.col("__j.place").alias("place"),
-        F.col("__j.tweet_locations").alias("tweet_locations"),
+        parse_created_at(part(".created_at", "string")).alias("created_at"),
+        *[part(f".{name}", LOC.simpleString()).alias(name) for name in ("user_location", "geo", "place")],
+        part(".tweet_locations", LOC_LIST.simpleString()).alias("tweet_locations"),
         reason.alias("reason"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geocorpus.operators import corpus as C
 from geocorpus.operators import summary as S
+from geocorpus.plans import catalog
 from geocorpus.plans.job import CorpusJob
 from geocorpus.schemas import POSTS, TEXTS
 
@@ -117,3 +118,11 @@ def test_dedup_is_first_by_seq(spark, tables):
     assert kept.count() == posts.select("file_name", "tweet_id").distinct().count()
     row3 = kept.where((F.col("file_name") == "A") & (F.col("tweet_id") == 3)).first()
     assert row3["seq"] == 2
+
+
+def test_a_run_that_selects_nothing_is_finished_with_zeros(spark, small):
+    """A country that no post mentions, and a day without posts."""
+    summary = catalog.date_range_run(spark, small, start="2020-03-15", end="2020-03-15").collect()
+    assert len(summary) == 1 and not any(summary[0][1:])
+    assert catalog.regional_corpus(spark, small, country="zz").count() == 0
+    assert catalog.sink_id_list(spark, small, country="zz").count() == 0

@@ -94,3 +94,14 @@ def test_merged_csv_round_trip(spark):
     assert back[1].full_text == "NA"
     assert back[2].tweet_id == 1223438156024512512 and back[2].full_text == 'He said "hi"\\n\nnext line'
     assert back[2].created_at_x is not None and back[2].is_user_india_based == 0
+
+
+def test_lines_that_are_not_one_object_with_an_integer_id(spark):
+    """Lines damaged on purpose for this test, with what becomes of them."""
+    lines = {'{"tweet_id": 5}': 5, '{"tweet_id": "5"}': 5, '{"tweet_id": -5, "geo": []}': -5, '﻿ {"tweet_id": 7, "x": 1}\r': 7,
+             '{"tweet_id": 5} {"tweet_id": 6}': "malformed", '{"tweet_id": 5}, {"tweet_id": 6}': "malformed", '{"tweet_id": 5} end': "malformed",
+             "{'tweet_id': 5}": "malformed", '{"tweet_id": NaN}': "malformed", "[5]": "malformed", '{"tweet_id": 5': "malformed", " ": "empty",
+             '{"tweet_id": "5\\n"}': "bad_id", '{"tweet_id": 5.0}': "bad_id", '{"tweet_id": null}': "bad_id", '{"tweet_id": 99999999999999999999}': "bad_id", "{}": "bad_id"}
+    rows = J.parse_lines(spark.createDataFrame([(line,) for line in lines], "line string")).collect()
+    assert {r.line: r.reason or r.tweet_id for r in rows} == lines
+    assert all(r.geo is None for r in rows)
