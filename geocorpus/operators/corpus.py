@@ -96,8 +96,9 @@ def text_facts(texts: DataFrame) -> DataFrame:
 
 def with_text_facts(posts: DataFrame, texts: DataFrame) -> DataFrame:
     """Posts with the joined-row counts they produce: a post without any record
-    counts as one joined row with null text."""
-    facts = text_facts(texts)
+    counts as one joined row with null text.  Only texts of these posts are cleaned."""
+    wanted = posts.select(F.col("tweet_id").alias("id")).where("id is not null").distinct()
+    facts = text_facts(texts.select("id", "full_text").join(wanted, "id", "left_semi"))
     j = posts.join(facts, posts["tweet_id"] == facts["__fact_id"], "left")
     matched = F.col("__fact_id").isNotNull()
     return j.select(
@@ -107,6 +108,14 @@ def with_text_facts(posts: DataFrame, texts: DataFrame) -> DataFrame:
         F.when(matched, F.col("__n_kept")).otherwise(F.lit(0)).alias("corpus_rows"))
 
 
+def corpus_by_author_country(posts: DataFrame, texts: DataFrame, country: str = "in") -> DataFrame:
+    """Corpus rows per batch and country code of the author, as stored; null is a group of its own."""
+    code = F.col("user_location.country_code").alias("author_country_code")
+    selected = selected_posts(posts, country).select("file_name", "tweet_id", code)
+    counts = with_text_facts(selected, texts).groupBy("file_name", "author_country_code").agg(F.sum("corpus_rows").alias("corpus_rows"))
+    return counts.where("corpus_rows > 0")
+
+
 def project_corpus(merged: DataFrame, label: str = "india") -> DataFrame:
     """The corpus columns of merged rows, text still raw; no row dropped."""
     return merged.select("file_name", "tweet_id", "full_text", author_flag(label))

@@ -48,6 +48,30 @@ def daily_top_terms(corpus: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def weekly_rising_terms(corpus: DataFrame, k: int = 20) -> DataFrame:
+    """Per week, the ``k`` terms whose share of corpus rows rose most against the calendar week before.
+
+    Weeks run from Monday, by the date in the batch name.  A week whose
+    predecessor has no corpus rows is left out.  Within a week, rises differ only by their common
+    denominator, so terms are ranked by whole numbers, ties by term.
+    """
+    week = F.to_date(F.date_trunc("week", F.to_date(F.right("file_name", F.lit(10)))))
+    dated = corpus.withColumn("file_name", week)
+    totals = dated.groupBy(F.col("file_name").alias("week_start")).agg(F.count(F.lit(1)).alias("total"))
+    before = totals.select(F.date_add("week_start", 7).alias("week_start"), F.col("total").alias("total_before"))
+    weeks = totals.join(before, "week_start")
+    terms = corpus_term_rows(dated).groupBy(F.col("file_name").alias("week_start"), "term").agg(F.sum("r").alias("n"))
+    earlier = terms.select(F.date_add("week_start", 7).alias("week_start"), "term", F.col("n").alias("n_before"))
+    rise = F.col("n") * F.col("total_before") - F.col("n_before") * F.col("total")
+    rising = (terms.join(earlier, ["week_start", "term"], "left").fillna(0, "n_before").join(weeks, "week_start")
+              .withColumn("rise", rise).where("rise > 0"))
+    order = Window.partitionBy("week_start").orderBy(F.desc("rise"), "term")
+    return (rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("week_start", "rank", "term", (F.col("n") / F.col("total")).alias("share"),
+                    (F.col("n_before") / F.col("total_before")).alias("previous_share"),
+                    (F.col("rise") / (F.col("total") * F.col("total_before"))).alias("rise")))
+
+
 def top_hashtags(joined: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` hashtags used most in raw text of the joined rows, lower-cased."""
     tags = joined.select(F.explode(F.regexp_extract_all(F.col("full_text"), F.lit(f"({HASHTAG_PATTERN})"), 1)).alias("t"))

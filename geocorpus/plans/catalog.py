@@ -29,6 +29,7 @@ from geocorpus.operators.cleaning import apply_text_step
 from geocorpus.operators.dedup import dedup_keep_first as _dedup
 from geocorpus.plans import job as JB
 from geocorpus.plans import stages as ST
+from geocorpus.schemas import summary_names
 from geocorpus.session import new_work_dir
 from geocorpus.sinks import batches as K
 from geocorpus.sources import archives as AR
@@ -503,3 +504,44 @@ def merge_corpus(spark: SparkSession, folder: str, start: str = "2020-02-06", en
     incoming = C.regional_corpus(posts, TB.texts(spark, folder))
     K.replace_batches(spark, job.path("corpus"), incoming, names)
     return spark.read.parquet(job.path("corpus")).select("file_name", "tweet_id", "full_text", "is_user_india_based")
+
+
+def corpus_by_author_country(spark: SparkSession, folder: str, country: str = "in") -> DataFrame:
+    """Corpus rows per batch and author country code."""
+    return C.corpus_by_author_country(TB.posts(spark, folder), TB.texts(spark, folder), country)
+
+
+def weekly_rising_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus terms whose share of rows rose most from one week to the next."""
+    return TM.weekly_rising_terms(corpus_rows(spark, folder))
+
+
+def summary_from_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary rows of batches resumed from stored merged rows, from the post counts stored beside them.
+
+    Copies of a chunk's counts count once.  The rows are appended to the cumulative summary.
+    """
+    names = list(summary_names("india"))
+    chunks = TB.table(spark, folder, "merged_counts").dropDuplicates(["chunk_id"])
+    posts = chunks.groupBy("file_name").agg(F.sum("posts").alias(names[0]), F.sum("india_posts").alias(names[1]),
+                                            F.sum(F.col("posts") - F.col("india_posts")).alias(names[2]))
+    has_text = F.coalesce(F.col("full_text") != "", F.lit(False))
+    texts = TB.merged_checkpoint(spark, folder).groupBy("file_name").agg(F.count_if(has_text).alias(names[3]), F.count_if(~has_text).alias(names[4]))
+    author = F.col("is_user_india_based")
+    corpus = C.clean_corpus(_stored_merged(spark, folder)).groupBy("file_name").agg(
+        F.count_if(author == 1).alias(names[5]), F.count_if(author == 0).alias(names[6]))
+    rows = posts.join(texts, "file_name", "left").join(corpus, "file_name", "left").fillna(0, names).select("file_name", *names)
+    return K.append_summary(rows, _job(spark, "stored-summary").path("summary"))
+
+
+def purge_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored corpus without posts that a fresh text lookup no longer finds.
+
+    The removed ids are recorded per batch, without their text.  Rows without an id count as deleted.
+    """
+    job = _job(spark, "purge")
+    corpus = C.clean_corpus(_stored_merged(spark, folder))
+    found = TB.texts(spark, folder).select(F.col("id").alias("tweet_id")).distinct()
+    kept = job.store("corpus", corpus.join(found, "tweet_id", "left_semi").select(*corpus.columns), batches=None)
+    K.write_parquet(corpus.join(found, "tweet_id", "left_anti").select("tweet_id", "file_name").distinct(), job.path("removed"))
+    return kept

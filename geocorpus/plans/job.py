@@ -113,10 +113,11 @@ class CorpusJob:
         K.write_parquet(counts, self.path("post_counts"))
         self.mark(batches, ["filter", "hydrate", "merge"])
 
-    def store(self, name: str, rows: DataFrame, batches: list[str]) -> DataFrame:
-        """Write a stage table and read the batches' rows back; none if the stage selected nothing."""
+    def store(self, name: str, rows: DataFrame, batches: list[str] | None) -> DataFrame:
+        """Write a stage table and read the batches' rows (all if None) back; none if the stage selected nothing."""
         K.write_parquet(rows, self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).where(F.col("file_name").isin(batches)).select(*rows.columns)
+        back = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        return back if batches is None else back.where(F.col("file_name").isin(batches))
 
     def merged_rows(self, batches: list[str]) -> DataFrame:
         columns = f"file_name string, tweet_id bigint, full_text string, {author_flag(self.label)} int"
