@@ -42,12 +42,3 @@ def normalise_name(c: Column) -> Column:
     from geocorpus.functions.text import collapse_whitespace, trim_whitespace
 
     return F.lower(trim_whitespace(collapse_whitespace(c)))
-
-
-def is_blank(c: Column) -> Column:
-    """True for null or white-space-only names."""
-    return F.coalesce(normalise_name(c) == F.lit(""), F.lit(True))
-
-
-def flattened_names(struct_col: str) -> list[str]:
-    return [f"{struct_col}_{f}" for f in LOCATION_FIELDS]

@@ -84,13 +84,6 @@ def text_counts_by_post(deduped_flagged: DataFrame, texts: DataFrame, label: str
         F.sum(F.when(author == 0, F.col("corpus_rows")).otherwise(F.lit(0))).alias(other))
 
 
-def joined_from_deduped(deduped_flagged: DataFrame, texts: DataFrame, label: str = "india") -> DataFrame:
-    """Selected rows of the flagged, deduplicated posts joined to the raw text records."""
-    sel = deduped_flagged.where(F.col(mention_flag(label)) == 1).select("file_name", "tweet_id", author_flag(label))
-    txt = texts.select(F.col("id").alias("__text_id"), "full_text")
-    return (sel.join(txt, sel["tweet_id"] == txt["__text_id"], "left")
-            .select("file_name", "tweet_id", "full_text", author_flag(label)))
-
 
 def batch_summary(manifest: DataFrame, posts: DataFrame, texts: DataFrame, country: str = "in",
                   label: str = "india", null_for_zero: bool = False) -> DataFrame:

@@ -43,11 +43,3 @@ def pending_batches(batch_files: DataFrame, stage_log: DataFrame) -> DataFrame:
 
 def _has(stage: str) -> F.Column:
     return F.coalesce(F.array_contains(F.col("__done"), F.lit(stage)), F.lit(False))
-
-
-def batches_by_state(batch_files: DataFrame, stage_log: DataFrame) -> DataFrame:
-    """Daily batches with what a restart must do: ``skip`` (cleaned), ``resume`` (merged, not cleaned) or ``fresh``."""
-    done = completed(stage_log).groupBy("file_name").agg(F.collect_set("stage").alias("__done"))
-    days = daily_batches(batch_files).select("file_name").join(done, "file_name", "left")
-    action = F.when(_has("clean"), F.lit("skip")).when(_has("merge"), F.lit("resume")).otherwise(F.lit("fresh"))
-    return days.select("file_name", action.alias("action"))
