@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geocorpus.functions import locations as FL
 from geocorpus.operators import corpus as C
+from geocorpus.operators import corrections as CR
 from geocorpus.operators import locations as LO
 from geocorpus.operators import profiles as P
 from geocorpus.operators import sketches as SK
@@ -191,7 +192,9 @@ def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return J.quarantine_bad_lines(TB.post_lines(spark, folder))
+    """Data lines that cannot become posts, as the job's quarantine table holds them."""
+    job = _job(spark, "bad-lines")
+    return job.store("quarantine", J.quarantine_bad_lines(TB.post_lines(spark, folder)), batches=None)
 
 
 def scan_zipped_jsonl(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +216,8 @@ def scan_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return V.violations(TB.posts(spark, folder))
+    """Broken rules of every post, stored per batch."""
+    return _job(spark, "post-rules").store("violations", V.violations(TB.posts(spark, folder)), batches=None)
 
 
 def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +225,11 @@ def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_place_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return U.apply_place_updates(TB.posts(spark, folder), J.scan_jsonl(TB.post_lines(spark, folder)))
+    """Write the table of current locations, one row per post id, and return it."""
+    current = U.apply_place_updates(TB.posts(spark, folder), J.scan_jsonl(TB.post_lines(spark, folder)))
+    path = f"{new_work_dir(spark, 'current-locations')}/locations"
+    current.write.parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
 
 
 # Profiles.
@@ -373,19 +381,6 @@ def _job(spark: SparkSession, purpose: str, country: str = "in", label: str = "i
     return JB.CorpusJob(spark, new_work_dir(spark, purpose), country, label)
 
 
-def _text_posts(spark: SparkSession, folder: str, job: JB.CorpusJob) -> DataFrame:
-    """Posts parsed from the update batch's raw lines; bad lines are written to the quarantine table."""
-    parsed = J.parse_lines(J.data_lines(TB.post_lines(spark, folder)))
-    K.write_parquet(parsed, job.path("parsed_lines"))
-    stored = spark.read.parquet(job.path("parsed_lines"))
-    K.write_parquet(stored.where(F.col("reason").isNotNull()).select("member", "line_no", "line", "reason", "file_name"),
-                    job.path("quarantine"))
-    good = stored.where(F.col("reason").isNull()).select(
-        "file_name", F.col("line_no").alias("seq"), "tweet_id", "created_at", "user_location", "geo", "place",
-        "tweet_locations")
-    return J.as_posts(good)
-
-
 def regional_corpus(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
     """Run the corpus job over every daily batch; returns the corpus rows it wrote."""
     job = _job(spark, "corpus", country, label)
@@ -401,7 +396,7 @@ def date_range_run(spark: SparkSession, folder: str, start: str = M.DEFAULT_STAR
     posts = TB.posts(spark, folder)
     cols = posts.columns
     if include_update:
-        posts = posts.unionByName(_text_posts(spark, folder, job).select(*cols))
+        posts = posts.unionByName(job.read_lines(J.data_lines(TB.post_lines(spark, folder))).select(*cols))
     job.run(manifest, posts, TB.texts(spark, folder))
     names = [r[0] for r in manifest.select("file_name").collect()]
     return job.summary(names)
@@ -410,7 +405,7 @@ def date_range_run(spark: SparkSession, folder: str, start: str = M.DEFAULT_STAR
 def update_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """Process the undated update batch like a day; returns its corpus rows."""
     job = _job(spark, "update-batch")
-    posts = _text_posts(spark, folder, job)
+    posts = job.read_lines(J.data_lines(TB.post_lines(spark, folder)))
     manifest = spark.range(1).select(F.lit(TB.UPDATE_BATCH).alias("file_name"))
     done = job.run(manifest, posts, TB.texts(spark, folder))
     return job.corpus(done)
@@ -428,6 +423,45 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return job.corpus(done)
 
 
+def resume_after_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish the daily batches that earlier runs left unmerged, with the text records their lookups stored."""
+    job = _job(spark, "after-lookup")
+    log = TB.stage_runs(spark, folder)
+    unmerged = _daily(spark, folder).join(ST.completed_batches(log, "merge"), "file_name", "left_anti")
+    done = job.run(unmerged, TB.posts(spark, folder), TB.texts(spark, folder), stage_log=log.where("stage = 'hydrate'"),
+                   stored_lookups=TB.table(spark, folder, "stored_lookups"))
+    return job.corpus(done)
+
+
+def corpus_of_archives(spark: SparkSession, archives: str, batch_files: DataFrame, texts: DataFrame, root: str) -> DataFrame:
+    """Run the whole job from a folder of zip archives into ``root``; returns the stored corpus.
+
+    Every batch of ``batch_files`` gets a summary row, also those without an archive.
+    """
+    job = JB.CorpusJob(spark, root)
+    work = job.plan(batch_files)
+    pending = sorted(work["resume"] + work["fresh"])
+    if pending:
+        wanted = batch_files.where(F.col("file_name").isin(pending))
+        job.run(wanted, job.read_lines(AR.read_archive_lines(spark, archives, wanted)), texts)
+    return job.corpus()
+
+
+def corpus_after_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the corpus with the update batch's locations; returns which rows that keeps, adds and removes."""
+    job = _job(spark, "corrected")
+    updates = job.read_lines(J.data_lines(TB.post_lines(spark, folder)))
+    changes = job.store("changes", CR.corpus_changes(TB.posts(spark, folder), updates, TB.texts(spark, folder)), batches=None)
+    K.write_csv(changes.where("change != 'removed'").select("tweet_id", "full_text", "is_user_india_based", "file_name"), job.path("cleaned"))
+    return changes
+
+
+def uncoded_india_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows that the country filter misses: posts naming an Indian state without a country code."""
+    posts = J.as_posts(J.scan_jsonl(TB.table(spark, folder, "archive_lines")))
+    return CR.uncoded_corpus(posts, TB.texts(spark, folder))
+
+
 def resume_from_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the stored merged rows and write their corpus, without rereading posts or texts."""
     job = _job(spark, "resume")
@@ -462,12 +496,9 @@ def sink_id_list(spark: SparkSession, folder: str, country: str = "in") -> DataF
 def sink_merged(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
     """Write the merged rows per batch as a typed checkpoint and a CSV export; returns the checkpoint."""
     job = _job(spark, "merged", country, label)
-    merged = merge_content(spark, folder, country, label)
-    cols = merged.columns
-    K.write_parquet(merged, job.path("merged"))
-    back = spark.read.parquet(job.path("merged"))
-    K.write_csv(back, job.path("merged_csv"))
-    return back.select(*cols)
+    merged = job.store("merged", merge_content(spark, folder, country, label), batches=None)
+    K.write_csv(merged, job.path("merged_csv"))
+    return merged
 
 
 def sink_cleaned(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:

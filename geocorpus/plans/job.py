@@ -3,24 +3,25 @@
 Layout under the job's root folder (all tables partitioned by ``file_name``):
 
 ==============  =========================================================
+``parsed``      raw lines parsed to posts or reasons (Parquet), if the run starts from raw lines
+``quarantine``  raw lines that could not become posts (Parquet)
 ``selected``    the selected posts, deduplicated and flattened (Parquet)
 ``ids``         selected post ids, text, one per line (no header)
+``post_counts`` posts and mentioning posts per batch
 ``hydrated``    text records looked up per batch (Parquet)
 ``merged``      selected posts joined to their text, typed (Parquet)
-``merged_csv``  the same rows as a CSV export, nested values as JSON
-``post_counts`` posts and mentioning posts per batch, stored with ``merged``
+``merged_csv``  the same rows as CSV, nested values as JSON, if ``export_csv`` is set
 ``cleaned``     the corpus: ``tweet_id, full_text, is_user_<label>_based`` CSV
 ``summary``     the cumulative summary CSV (appended, one row per batch)
-``quarantine``  raw lines that could not become posts (Parquet)
 ``done``        completion markers (``file_name``, ``stage``, ``finished_at``)
 ==============  =========================================================
 
-A batch counts as done when its ``summary`` marker exists; markers are
-appended only after the batch's corpus and summary rows are committed, so a
-run that stops anywhere is simply rerun: finished batches are skipped, merged
-ones resume from the stored merged rows, the rest run fresh.  All batches of
-one run go through one plan per stage, never a driver loop over batches; the
-driver only sees the batch list.
+A stage's marker is appended only after its writes are committed, and no stage
+runs again for a batch that has its marker.  So a run that stops anywhere is
+simply rerun: finished batches are skipped, merged ones go on from their
+merged rows, looked-up ones from their stored text records, the rest run
+fresh.  All batches of one run go through one plan per stage, never a driver
+loop over batches; the driver only sees the batch list.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocorpus.operators import corpus as C
-from geocorpus.operators.dedup import dedup_keep_first
-from geocorpus.operators.locations import filter_country_posts, refine
+from geocorpus.operators.locations import refine
 from geocorpus.operators.summary import _flagged_deduped, _zero_fill, post_counts
-from geocorpus.schemas import author_flag, summary_names
+from geocorpus.schemas import POSTS, author_flag, summary_names
 from geocorpus.sinks import batches as K
+from geocorpus.sources import jsonl as J
 
 DONE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("stage", T.StringType()),
                             T.StructField("finished_at", T.TimestampType())])
@@ -54,6 +55,7 @@ class CorpusJob:
     root: str
     country: str = "in"
     label: str = "india"
+    export_csv: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -74,6 +76,11 @@ class CorpusJob:
                             F.current_timestamp().alias("finished_at"))
         K.append_parquet(rows, self.path("done"))
 
+    def marked(self, stage: str, batches: list[str]) -> list[str]:
+        """Those of ``batches`` for which this job itself has finished ``stage``."""
+        rows = self.markers().where(F.col("stage") == stage).select("file_name").distinct().collect()
+        return sorted({r[0] for r in rows} & set(batches))
+
     def completions(self, stage_log: DataFrame | None = None) -> DataFrame:
         """(file_name, stage) pairs completed by this job or by runs in ``stage_log``."""
         own = self.markers().select("file_name", "stage")
@@ -97,21 +104,64 @@ class CorpusJob:
 
     # Stages --------------------------------------------------------------
 
-    def merge_stage(self, posts: DataFrame, texts: DataFrame, batches: list[str]) -> None:
-        """Select, look up and join the posts of ``batches``; store ids, lookups, merged rows and post counts."""
+    def read_lines(self, lines: DataFrame) -> DataFrame:
+        """Posts of raw batch lines (``file_name, member, line_no, line``), each parsed once.
+
+        Lines that are not posts go to the ``quarantine`` table with their reason.
+        """
+        parsed = self.store("parsed", J.parse_lines(lines), batches=None)
+        bad = parsed.where(F.col("reason").isNotNull()).select("member", "line_no", "line", "reason", "file_name")
+        K.write_parquet(bad, self.path("quarantine"))
+        return J.as_posts(parsed.where(F.col("reason").isNull()).withColumnRenamed("line_no", "seq"))
+
+    def select_stage(self, posts: DataFrame, batches: list[str]) -> None:
+        """Store the selected posts of ``batches``, their id list and their post counts."""
         if not batches:
             return
         posts = posts.where(F.col("file_name").isin(batches))
-        selected = refine(filter_country_posts(dedup_keep_first(posts), self.country), self.country, self.label)
-        selected = self.store("selected", selected, batches)
+        selected = self.store("selected", refine(C.selected_posts(posts, self.country), self.country, self.label), batches)
         K.write_id_list(selected, self.path("ids"))
-        ids = selected.where(F.col("tweet_id").isNotNull()).select("file_name", F.col("tweet_id").alias("__id")).distinct()
-        hydrated = self.store("hydrated", ids.join(texts, ids["__id"] == texts["id"], "inner").drop("__id"), batches)
-        merged = self.store("merged", C.merge_content(selected, hydrated, batch_keyed=True), batches)
-        K.write_csv(merged, self.path("merged_csv"))
-        counts = post_counts(_flagged_deduped(posts, self.country, self.label), self.label)
-        K.write_parquet(counts, self.path("post_counts"))
-        self.mark(batches, ["filter", "hydrate", "merge"])
+        total, specific, outside = summary_names(self.label)[:3]
+        # Every distinct id is one post, whatever row of it was kept; only the two key columns are read again.
+        ids = posts.select("file_name", "tweet_id").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias(total))
+        mentioning = selected.groupBy("file_name").agg(F.count(F.lit(1)).alias(specific))
+        counts = ids.join(mentioning, "file_name", "left").fillna(0, [specific])
+        K.write_parquet(counts.withColumn(outside, F.col(total) - F.col(specific)), self.path("post_counts"))
+        self.mark(batches, ["filter"])
+
+    def lookup_stage(self, texts: DataFrame, batches: list[str], stored_lookups: DataFrame | None = None,
+                     looked_up: list[str] | None = None) -> None:
+        """Store the text records of the selected posts of ``batches``.
+
+        The batches in ``looked_up`` take theirs from ``stored_lookups`` (``file_name, id, ...``), where an
+        earlier run left them, and are not looked up in ``texts``.
+        """
+        if not batches:
+            return
+        earlier = sorted(set(looked_up or []) & set(batches))
+        ids = self.stored_selection(batches).where(F.col("tweet_id").isNotNull()).select("file_name", F.col("tweet_id").alias("id")).distinct()
+        found = ids.where(~F.col("file_name").isin(earlier)).join(texts, "id").select("file_name", *texts.columns)
+        if earlier:
+            reused = stored_lookups.where(F.col("file_name").isin(earlier)).join(ids, ["file_name", "id"], "left_semi")
+            found = found.unionByName(reused, allowMissingColumns=True)
+        K.write_parquet(found, self.path("hydrated"))
+        self.mark(batches, ["hydrate"])
+
+    def merge_stage(self, texts: DataFrame, batches: list[str]) -> None:
+        """Join the selected posts of ``batches`` to their stored text records, which have the columns of ``texts``."""
+        if not batches:
+            return
+        kept = T.StructType([*texts.schema.fields, T.StructField("file_name", T.StringType())])
+        hydrated = self.spark.read.schema(kept).parquet(self.path("hydrated")).where(F.col("file_name").isin(batches))
+        merged = self.store("merged", C.merge_content(self.stored_selection(batches), hydrated, batch_keyed=True), batches)
+        if self.export_csv:
+            K.write_csv(merged, self.path("merged_csv"))
+        self.mark(batches, ["merge"])
+
+    def stored_selection(self, batches: list[str]) -> DataFrame:
+        """The selected posts of ``batches`` as ``select_stage`` stored them."""
+        none = refine(self.spark.createDataFrame([], POSTS), self.country, self.label)
+        return self.spark.read.schema(none.schema).parquet(self.path("selected")).select(*none.columns).where(F.col("file_name").isin(batches))
 
     def store(self, name: str, rows: DataFrame, batches: list[str] | None) -> DataFrame:
         """Write a stage table and read the batches' rows (all if None) back; none if the stage selected nothing."""
@@ -121,6 +171,8 @@ class CorpusJob:
 
     def merged_rows(self, batches: list[str]) -> DataFrame:
         columns = f"file_name string, tweet_id bigint, full_text string, {author_flag(self.label)} int"
+        if not batches:
+            return self.spark.createDataFrame([], columns)
         return self.spark.read.schema(columns).parquet(self.path("merged")).where(F.col("file_name").isin(batches))
 
     def clean_stage(self, merged: DataFrame, batches: list[str]) -> None:
@@ -176,35 +228,32 @@ class CorpusJob:
 
     # The run -------------------------------------------------------------
 
-    def run(self, manifest: DataFrame, posts: DataFrame, texts: DataFrame,
-            stage_log: DataFrame | None = None, stored_merged: DataFrame | None = None) -> list[str]:
+    def run(self, manifest: DataFrame, posts: DataFrame, texts: DataFrame, stage_log: DataFrame | None = None,
+            stored_merged: DataFrame | None = None, stored_lookups: DataFrame | None = None) -> list[str]:
         """Process every pending batch of ``manifest``; returns the batches processed.
 
-        ``stored_merged`` holds typed merged rows of an earlier run (used for
-        batches whose merge stage is complete in ``stage_log`` but not in this
-        job's own tables).
+        ``stage_log`` tells what earlier runs in other folders completed.  Their typed merged rows
+        (``stored_merged``) and text records (``stored_lookups``) are used for the batches whose merge or
+        lookup it shows as completed; without these tables such batches run fresh.
         """
         work = self.plan(manifest, stage_log)
-        fresh, resume = work["fresh"], work["resume"]
-        self.merge_stage(posts, texts, fresh)
-        merged = self.merged_rows(fresh) if fresh else None
-        own_resume = []
-        if resume:
-            own = self.markers().where(F.col("stage") == "merge").select("file_name").distinct()
-            own_resume = sorted(r[0] for r in own.where(F.col("file_name").isin(resume)).collect())
-            parts = [merged] if merged is not None else []
-            if own_resume:
-                parts.append(self.merged_rows(own_resume))
-            outside = [b for b in resume if b not in own_resume]
-            if outside and stored_merged is not None:
-                parts.append(stored_merged.where(F.col("file_name").isin(outside)))
-            cols = ["file_name", "tweet_id", "full_text", author_flag(self.label)]
-            merged = parts[0].select(*cols)
-            for p in parts[1:]:
-                merged = merged.unionByName(p.select(*cols))
-        processed = sorted(fresh + resume)
+        processed = sorted(work["resume"] + work["fresh"])
         if not processed:
             return []
+        merged_here = self.marked("merge", processed)
+        merged_before = sorted(set(work["resume"]) - set(merged_here)) if stored_merged is not None else []
+        fresh = sorted(set(processed) - set(merged_here) - set(merged_before))
+        self.select_stage(posts, sorted(set(fresh) - set(self.marked("filter", fresh))))
+        looked_up = []
+        if stored_lookups is not None and stage_log is not None:
+            log = self.completions(stage_log).where(F.col("stage") == "hydrate")
+            looked_up = sorted({r[0] for r in log.select("file_name").collect()} & set(fresh))
+        self.lookup_stage(texts, sorted(set(fresh) - set(self.marked("hydrate", fresh))), stored_lookups, looked_up)
+        self.merge_stage(texts, fresh)
+        columns = ["file_name", "tweet_id", "full_text", author_flag(self.label)]
+        merged = self.merged_rows(sorted(merged_here + fresh)).select(*columns)
+        if merged_before:
+            merged = merged.unionByName(stored_merged.where(F.col("file_name").isin(merged_before)).select(*columns))
         self.clean_stage(merged, processed)
         self.summary_stage(manifest, posts, merged, processed)
         self.mark(processed, ["clean", "summary"])

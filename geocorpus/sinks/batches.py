@@ -1,11 +1,16 @@
-"""Per-batch writers.  Every table is partitioned by ``file_name``; a write
-replaces only the batches present in the data it writes (dynamic partition
-overwrite), so finished batches are never touched, and Spark's commit
-protocol makes each write all-or-nothing even when executors are lost.
+"""Per-batch writers.  Every table is partitioned by ``file_name``.
+
+Stage tables (``write_parquet``) replace only the batches present in the data
+written (dynamic partition overwrite).  Exports (``write_id_list`` and
+``write_csv``) are written once: batches that the folder already holds are left
+as they are.  Spark's commit protocol moves a batch into place as a whole, even
+when executors are lost.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +24,27 @@ def _dynamic(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (checked through Hadoop, on the driver)."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop path pattern on its file system (listed on the driver)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().toString() for status in found or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path``, or anything that matches it, exists on its file system."""
+    return bool(matching_paths(spark, path))
+
+
+def stored_batches(spark: SparkSession, path: str) -> dict[str, str]:
+    """The batches that a table partitioned by ``file_name`` holds, with their folders."""
+    return {unquote(folder.rsplit("file_name=", 1)[1]): folder for folder in matching_paths(spark, f"{path}/file_name=*")}
+
+
+def new_batches(df: DataFrame, path: str) -> DataFrame:
+    """The rows of batches that the table at ``path`` does not hold yet."""
+    return df.where(~F.col("file_name").isin(list(stored_batches(df.sparkSession, path))))
 
 
 def by_batch(df: DataFrame) -> DataFrame:
@@ -49,10 +70,11 @@ def append_parquet(df: DataFrame, path: str) -> None:
 def write_id_list(selected: DataFrame, path: str) -> None:
     """Selected ids, one per line, no header, as exact decimal digits, per batch.
 
-    Rows keep ``seq`` order inside a file and over the files of a large batch.  A batch with no ids writes nothing.
+    Rows keep ``seq`` order inside a file and over the files of a large batch.  A batch with no ids
+    writes nothing; lists already stored stay as they are.
     """
     _dynamic(selected.sparkSession)
-    ids = selected.where(F.col("tweet_id").isNotNull()).select(
+    ids = new_batches(selected, path).where(F.col("tweet_id").isNotNull()).select(
         "file_name", "seq", F.col("tweet_id").cast("string").alias("value"))
     (ids.repartitionByRange("file_name", "seq").sortWithinPartitions("file_name", "seq").drop("seq")
      .write.mode("overwrite").partitionBy("file_name").text(path))
@@ -70,9 +92,9 @@ def nested_as_json(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV per batch with a header; quotes doubled, newlines kept in quoted cells."""
+    """CSV per batch with a header; quotes doubled, newlines kept in quoted cells; batches already stored stay."""
     _dynamic(df.sparkSession)
-    by_batch(nested_as_json(df)).write.mode("overwrite").partitionBy("file_name").options(**CSV_WRITE_OPTIONS).csv(path)
+    by_batch(nested_as_json(new_batches(df, path))).write.mode("overwrite").partitionBy("file_name").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str, batches: list[str] | None = None) -> DataFrame:
@@ -109,27 +131,15 @@ def read_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def replace_batches(spark: SparkSession, table_path: str, incoming: DataFrame, batches: list[str],
-                    fmt: str = "parquet") -> None:
+def replace_batches(spark: SparkSession, table_path: str, incoming: DataFrame, batches: list[str]) -> None:
     """Make each batch in ``batches`` hold exactly its ``incoming`` rows.
 
-    Batches with incoming rows are replaced by a dynamic-partition overwrite;
-    batches without any are emptied with a static ``INSERT OVERWRITE ...
-    PARTITION`` of no rows.  Other batches are untouched.
+    Batches with incoming rows are replaced by a dynamic-partition overwrite; stored batches without any
+    are overwritten with an empty file.  Other batches are untouched.
     """
-    write_parquet(incoming, table_path) if fmt == "parquet" else write_csv(incoming, table_path)
+    incoming = incoming.checkpoint()
+    write_parquet(incoming, table_path)
     have = {r[0] for r in incoming.select("file_name").distinct().collect()}
-    empty = [b for b in batches if b not in have]
-    if not empty:
-        return
-    name = "geocorpus_replace_target"
-    cols = [f for f in incoming.schema.fields if f.name != "file_name"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}, file_name string) USING {fmt} PARTITIONED BY (file_name) "
-              f"LOCATION '{table_path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    select_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in cols)
-    for b in empty:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (file_name = '{b}') SELECT {select_cols} WHERE false")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for name, folder in stored_batches(spark, table_path).items():
+        if name in batches and name not in have:
+            incoming.drop("file_name").limit(0).write.mode("overwrite").parquet(folder)

@@ -10,7 +10,6 @@ and nothing passes through the driver.
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterator
 
@@ -18,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_SCHEMA = "file_name string, member string, line_no bigint, line string"
-_ARROW_SCHEMA = pa.schema([("file_name", pa.string()), ("member", pa.string()),
-                           ("line_no", pa.int64()), ("line", pa.string())])
+_SCHEMA = pa.schema([("file_name", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("line", pa.binary())])
+BATCH_BYTES = 16 << 20
 
 
 def _open(path: str):
@@ -36,68 +34,56 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def _archive_name(path: str) -> str:
-    base = path.rstrip("/").rsplit("/", 1)[-1]
-    return base[:-4] if base.lower().endswith(".zip") else base
+def _archive_lines(path: str, file_name: str, only: str | None) -> Iterator[pa.RecordBatch]:
+    """Numbered lines of one member of an archive, or of all, in batches of about ``BATCH_BYTES``.
 
-
-def _iter_archive_lines(path: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
-    """Numbered lines of every member of one archive, ``batch_rows`` at a time.
-
-    Lines are split on ``\\n`` only; a trailing ``\\r`` stays in the line and
-    a final newline does not start an extra empty line.
+    Lines are split on ``\\n`` only and keep their bytes as stored; a final newline starts no further line.
     """
-    name = _archive_name(path)
     with _open(path) as raw, zipfile.ZipFile(raw) as archive:
         for info in archive.infolist():
-            if info.is_dir():
+            if info.is_dir() or only not in (None, info.filename):
                 continue
-            buf = {"line_no": [], "line": []}
             with archive.open(info) as member:
-                text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
-                pending = ""
-                line_no = 0
-                for chunk in iter(lambda: text.read(1 << 20), ""):
-                    parts = (pending + chunk).split("\n")
-                    pending = parts.pop()
-                    for line in parts:
-                        buf["line_no"].append(line_no)
-                        buf["line"].append(line)
-                        line_no += 1
-                        if len(buf["line"]) >= batch_rows:
-                            yield _batch(name, info.filename, buf)
-                            buf = {"line_no": [], "line": []}
-                if pending:
-                    buf["line_no"].append(line_no)
-                    buf["line"].append(pending)
-            if buf["line"]:
-                yield _batch(name, info.filename, buf)
-
-
-def _batch(name: str, member: str, buf: dict) -> pa.RecordBatch:
-    n = len(buf["line"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array([name] * n, pa.string()), pa.array([member] * n, pa.string()),
-         pa.array(buf["line_no"], pa.int64()), pa.array(buf["line"], pa.string())], schema=_ARROW_SCHEMA)
-
-
-def read_archive_lines(spark: SparkSession, path_glob: str, batch_rows: int = 65536) -> DataFrame:
-    """Every line of every member of the archives matching ``path_glob``.
-
-    Columns: ``file_name`` (archive name without ``.zip``), ``member``,
-    ``line_no`` (0-based position in the member), ``line``.
-    """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path_glob)
-               .select("path", "length"))
-    n = max(1, spark.sparkContext.defaultParallelism)
-    spread = listing.repartition(n, "path")
+                lines, size, first = [], 0, 0
+                for line in member:
+                    lines.append(line.removesuffix(b"\n"))
+                    size += len(line) + 16
+                    if size >= BATCH_BYTES:
+                        yield _batch(file_name, info.filename, first, lines)
+                        lines, size, first = [], 0, first + len(lines)
+                if lines:
+                    yield _batch(file_name, info.filename, first, lines)
+
 
-    def expand(batches):
-        for b in batches:
-            for path in b.column("path").to_pylist():
-                yield from _iter_archive_lines(path, batch_rows)
+def _batch(file_name: str, member: str, first: int, lines: list[bytes]) -> pa.RecordBatch:
+    n = len(lines)
+    return pa.record_batch([pa.array([file_name] * n), pa.array([member] * n), pa.array(range(first, first + n), pa.int64()),
+                            pa.array(lines, pa.binary())], schema=_SCHEMA)
 
-    return spread.mapInArrow(expand, LINE_SCHEMA)
+
+def read_archive_lines(spark: SparkSession, path: str, batch_files: DataFrame | None = None) -> DataFrame:
+    """The lines of the zip archives under ``path``, one archive per task at a time.
+
+    Columns: ``file_name`` (archive name without ``.zip``), ``member``, ``line_no`` (from 0 in its
+    member) and ``line``.  With ``batch_files`` (``file_name``, ``member_name``) only the archives listed there are
+    opened, and only their data member is read; a listed batch without an archive has no lines.
+    """
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"(?i)\.zip\z", "")
+    archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+                .select("path", name.alias("file_name")))
+    if batch_files is None:
+        archives = archives.withColumn("member", F.lit(None).cast("string"))
+    else:
+        archives = archives.join(batch_files.select("file_name", F.col("member_name").alias("member")), "file_name")
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from _archive_lines(row["path"], row["file_name"], row["member"])
+
+    spread = archives.select("path", "file_name", "member").repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    lines = spread.mapInArrow(expand, "file_name string, member string, line_no bigint, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def scan_zipped_jsonl(lines: DataFrame, batch_files: DataFrame) -> DataFrame:

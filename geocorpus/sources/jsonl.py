@@ -11,11 +11,12 @@ another type than an object counts as missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocorpus.functions.text import WS
 from geocorpus.schemas import LOC, LOC_LIST
+from geocorpus.sinks.batches import exists
 
 # Post time as written in the raw files: 'Www Mmm dd HH:MM:SS +0000 yyyy'.  The
 # weekday is dropped before parsing (Spark parses no weekday names).
@@ -82,22 +83,21 @@ def as_posts(scanned: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("geo_source"), "user_location", "geo", "place", "tweet_locations")
 
 
-def read_jsonl(spark, paths: list[str]) -> DataFrame:
+def read_jsonl(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read JSON Lines files as raw line rows (``file_name``, ``member``, ``line_no``, ``line``).
 
     The text reader splits big files across tasks.  ``line_no`` orders the
-    lines of one file without being dense: the split's byte offset in the
-    high bits and the row's position inside its task in the low 26 bits (a
-    128 MB split holds fewer than 2^26 lines), so no task ever has to see a
-    whole file.  The text reader splits on ``\n``, so a trailing ``\r`` stays
-    part of the line.  An empty path list gives an empty table.
+    lines of one file without being dense: it is the byte offset of the split plus
+    the row's position inside its task, so no task ever has to see a whole
+    file.  The text reader splits on ``\n``, so a trailing ``\r`` stays
+    part of the line.  Files that do not exist count as empty.
     """
-    schema = "file_name string, member string, line_no bigint, line string"
+    paths = [path for path in paths if exists(spark, path)]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "file_name string, member string, line_no bigint, line string")
     raw = spark.read.option("lineSep", "\n").text(paths)
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    line_no = F.col("_metadata.file_block_start") * F.lit(1 << 26) + row_in_task
+    line_no = F.col("_metadata.file_block_start") + row_in_task
     member = F.col("_metadata.file_name")
     return raw.select(F.regexp_replace(member, r"\.json$", "").alias("file_name"), member.alias("member"),
                       line_no.alias("line_no"), F.col("value").alias("line"))

@@ -21,10 +21,11 @@ MERGED_TEXT_COLUMNS = (
 STORED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 # CSV options that keep text exact: quotes doubled, newlines inside quoted
-# cells, no trimming, and empty strings distinguishable from missing values.
+# cells, no trimming.  An empty text is written as "", a missing value as nothing;
+# the null marker for reading is a value that no cell holds, so that both come back.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                    "mode": "FAILFAST"}
+                    "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -56,10 +57,7 @@ def type_merged_rows(text_rows: DataFrame) -> DataFrame:
 def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a merged CSV export (header, quoted multi-line cells) as text, then type it.
 
-    Empty cells are read as empty strings (``nullValue`` is set to a value no
-    cell holds) so that typing decides what is missing, as with stored text.
+    Typing treats empty and missing cells alike, as with stored text.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in MERGED_TEXT_COLUMNS])
-    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-           .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
-    return type_merged_rows(raw)
+    return type_merged_rows(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))

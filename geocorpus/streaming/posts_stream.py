@@ -7,11 +7,10 @@ its epoch, written with overwrite: if a micro-batch is replayed after a
 failure (same epoch, same files, as recorded in the checkpoint's offset log),
 it rewrites the same folder, so each output row lands exactly once.
 
-Dedup state is the set of (file_name, tweet_id) keys already emitted.  It is
-read back only for the batches present in the current micro-batch (the keys
-table is partitioned by batch), so the state a micro-batch touches is bounded
-by its own batches; once a batch file has been read completely its keys are
-never read again.
+Dedup state is the set of (file_name, tweet_id) keys already emitted, stored
+by batch and epoch.  A micro-batch lists and reads only the folders of its own
+batches, so once a batch has been read completely its keys are never touched
+again.
 
 Final tables are the union of all epoch folders, summed per key where a
 micro-batch emits partial counts.
@@ -60,15 +59,12 @@ def write_epoch(df: DataFrame, root: str, name: str, epoch: int, partition_by: s
     w.parquet(epoch_path(root, name, epoch))
 
 
-def read_epochs(spark: SparkSession, root: str, name: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows written so far under ``name`` (optionally only epochs before ``before``)."""
+def read_epochs(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All rows written so far under ``name``."""
     path = f"{root.rstrip('/')}/{name}"
     if not K.exists(spark, path):
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("int"))
-    df = spark.read.option("basePath", path).parquet(path)
-    if before is not None:
-        df = df.where(F.col("epoch") < F.lit(before))
-    return df
+    return spark.read.option("basePath", path).parquet(path)
 
 
 def new_first_rows(batch: DataFrame, root: str, epoch: int) -> DataFrame:
@@ -80,12 +76,16 @@ def new_first_rows(batch: DataFrame, root: str, epoch: int) -> DataFrame:
     spark = batch.sparkSession
     first = dedup_keep_first(batch)
     names = [r[0] for r in first.select("file_name").distinct().collect()]
-    seen = read_epochs(spark, root, "keys", "file_name string, tweet_id bigint", before=epoch)
-    seen = seen.where(F.col("file_name").isin(names)).select("file_name", "tweet_id")
+    path = f"{root.rstrip('/')}/keys"
+    folders = [folder for name, folder in K.stored_batches(spark, path).items() if name in names]
+    schema = "tweet_id bigint, file_name string, epoch bigint"
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    seen = stored.where(F.col("epoch") < epoch).select("file_name", "tweet_id")
     fresh = first.join(seen, first["file_name"].eqNullSafe(seen["file_name"])
                        & first["tweet_id"].eqNullSafe(seen["tweet_id"]), "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    write_epoch(fresh.select("file_name", "tweet_id"), root, "keys", epoch, partition_by="file_name")
+    (fresh.select("tweet_id", "file_name", F.lit(epoch).alias("epoch")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name", "epoch").parquet(path))
     return fresh
 
 
@@ -140,9 +140,13 @@ def hourly_handler(root: str, country: str = "in") -> Callable[[DataFrame, int],
 
 
 def place_update_handler(root: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch, the last valid line per id (with its position); bad lines change nothing."""
+    """Per micro-batch, the last valid line per id (with its position); bad lines go to ``quarantine``.
+
+    The current location is merged from these rows on reading, so a micro-batch never rewrites the whole table.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
-        scanned = J.scan_jsonl(batch).where(F.col("tweet_id").isNotNull())
+        write_epoch(J.quarantine_bad_lines(batch), root, "quarantine", epoch)
+        scanned = J.scan_jsonl(batch)
         w = Window.partitionBy("tweet_id").orderBy(F.col("seq").desc())
         last = scanned.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
         write_epoch(last, root, "place_updates", epoch)
