@@ -25,12 +25,6 @@ def selected_posts(posts: DataFrame, country: str = "in") -> DataFrame:
     return filter_country_posts(dedup_keep_first(posts), country)
 
 
-def selected_ids(posts: DataFrame, country: str = "in") -> DataFrame:
-    """Distinct non-null ids of selected posts, over all batches."""
-    return (selected_posts(posts, country).where(F.col("tweet_id").isNotNull())
-            .select("tweet_id").distinct())
-
-
 def hydrate_ids(posts: DataFrame, texts: DataFrame, country: str = "in") -> DataFrame:
     """Text records whose id was selected in any batch; repeated records stay repeated.
 

@@ -220,7 +220,7 @@ def top_authors(posts: DataFrame, country: str = "in", k: int = 20) -> DataFrame
     pre-counts its rows per author before the shuffle.
     """
     d = dedup_keep_first(posts.select("file_name", "seq", "tweet_id", "user_id", "tweet_locations"))
-    total = d.agg(F.count(F.lit(1))).scalar()
+    total = posts.select("file_name", "tweet_id").distinct().agg(F.count(F.lit(1))).scalar()
     per = d.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(L.mentions_country(country) == 1).alias("india_posts"))
     top = rank_top(per, k, [F.col("posts").desc(), F.col("user_id").asc()])

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocorpus.functions import locations as L
-from geocorpus.functions.text import clean_text
-from geocorpus.operators.corpus import with_text_facts
+from geocorpus.operators.corpus import text_facts
 from geocorpus.operators.dedup import dedup_keep_first
 from geocorpus.schemas import author_flag, mention_flag, summary_names
 
@@ -47,54 +46,34 @@ def post_counts(deduped_flagged: DataFrame, label: str = "india") -> DataFrame:
         F.count_if(flag == 0).alias(outside))
 
 
-def text_counts(joined: DataFrame, label: str = "india") -> DataFrame:
-    """Counts over joined rows: raw text present / absent, and corpus rows by author flag.
+def summary_counts(deduped_flagged: DataFrame, wanted: DataFrame, texts: DataFrame, label: str = "india") -> DataFrame:
+    """The seven counts per batch, in one aggregate over deduplicated posts with both flags.
 
-    The cleaned text is tested once per row; text that cleans to '' counts as
-    present but is not a corpus row.
+    ``wanted`` holds the ids (``id``) of all posts that mention the country; ids of other posts do no harm.
+    Only their texts are cleaned, each once, and reduced to one row of facts per id before the join.  So repeated
+    records count once each, as joined rows would, while a hot id costs one row.
     """
-    with_text, without_text, local, other = summary_names(label)[3:]
-    nonempty = F.coalesce(clean_text("full_text") != F.lit(""), F.lit(False))
-    rows = joined.select("file_name", "full_text", F.col(author_flag(label)).alias("__author"),
-                         nonempty.alias("__kept"))
-    return rows.groupBy("file_name").agg(
-        F.count("full_text").alias(with_text),
-        F.count_if(F.col("full_text").isNull()).alias(without_text),
-        F.count_if(F.col("__kept") & (F.col("__author") == 1)).alias(local),
-        F.count_if(F.col("__kept") & (F.col("__author") == 0)).alias(other))
-
+    total, specific, outside, with_text, without_text, local, other = summary_names(label)
+    facts = text_facts(texts.select("id", "full_text").join(wanted.distinct(), "id", "left_semi"))
+    chosen, author = F.col(mention_flag(label)) == 1, F.col(author_flag(label))
+    rows = deduped_flagged.join(facts, (F.col("tweet_id") == F.col("__fact_id")) & chosen, "left")
 
-def text_counts_by_post(deduped_flagged: DataFrame, texts: DataFrame, label: str = "india") -> DataFrame:
-    """The text counts of ``text_counts`` without building joined rows.
-
-    Text records are first reduced to one row of facts per id (map-side
-    combined), then joined one-to-one to the selected posts and summed per
-    batch.  Repeated records still count once each, as joined rows would; a
-    hot id costs one row, and each text is cleaned once however often its id
-    was selected.
-    """
-    with_text, without_text, local, other = summary_names(label)[3:]
-    sel = deduped_flagged.where(F.col(mention_flag(label)) == 1).select("file_name", "tweet_id", author_flag(label))
-    per = with_text_facts(sel, texts)
-    author = F.col(author_flag(label))
-    return per.groupBy("file_name").agg(
-        F.sum("with_text_rows").alias(with_text),
-        F.sum("without_text_rows").alias(without_text),
-        F.sum(F.when(author == 1, F.col("corpus_rows")).otherwise(F.lit(0))).alias(local),
-        F.sum(F.when(author == 0, F.col("corpus_rows")).otherwise(F.lit(0))).alias(other))
+    def added(name: str, where: F.Column = chosen) -> F.Column:
+        return F.sum(F.when(where, F.coalesce(name, F.lit(0))).otherwise(0))
 
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias(total), F.count_if(chosen).alias(specific), F.count_if(~chosen).alias(outside),
+        added("__n_with_text").alias(with_text),
+        (added("__n_null_text") + F.count_if(chosen & F.col("__fact_id").isNull())).alias(without_text),
+        added("__n_kept", author == 1).alias(local), added("__n_kept", author == 0).alias(other))
 
 
 def batch_summary(manifest: DataFrame, posts: DataFrame, texts: DataFrame, country: str = "in",
                   label: str = "india", null_for_zero: bool = False) -> DataFrame:
-    """One row per batch of ``manifest``: the seven counts of the corpus job.
-
-    The dedup shuffle is planned once and shared by both count branches
-    (Spark reuses the identical exchange).
-    """
-    deduped = _flagged_deduped(posts, country, label)
-    parts = [post_counts(deduped, label), text_counts_by_post(deduped, texts, label)]
-    return _zero_fill(manifest, parts, list(summary_names(label)), null_for_zero)
+    """One row per batch of ``manifest``: the seven counts of the corpus job."""
+    wanted = posts.where(L.mentions_country(country) == 1).select(F.col("tweet_id").alias("id"))
+    counts = summary_counts(_flagged_deduped(posts, country, label), wanted, texts, label)
+    return _zero_fill(manifest, [counts], list(summary_names(label)), null_for_zero)
 
 
 def count_posts(manifest: DataFrame, posts: DataFrame) -> DataFrame:
@@ -114,10 +93,8 @@ def count_by_mention(manifest: DataFrame, posts: DataFrame, country: str = "in",
 def count_text_coverage(manifest: DataFrame, posts: DataFrame, texts: DataFrame, country: str = "in",
                         label: str = "india") -> DataFrame:
     """Joined rows per batch with and without raw text."""
-    with_text, without_text = summary_names(label)[3:5]
-    counts = text_counts_by_post(_flagged_deduped(posts, country, label), texts, label).select(
-        "file_name", with_text, without_text)
-    return _zero_fill(manifest, [counts], [with_text, without_text], False)
+    names = list(summary_names(label)[3:5])
+    return batch_summary(manifest, posts, texts, country, label).select("file_name", *names)
 
 
 def count_by_author(manifest: DataFrame, corpus: DataFrame, label: str = "india") -> DataFrame:
@@ -141,11 +118,3 @@ def profile_merged(merged: DataFrame, label: str = "india") -> DataFrame:
     long = one.unpivot([], one.columns, "metric_label", "count")
     parts = F.split(F.col("metric_label"), r"\|")
     return long.select(parts[0].alias("metric"), parts[1].alias("value_label"), F.col("count").cast("bigint"))
-
-
-def union_summaries(*summaries: DataFrame) -> DataFrame:
-    """Summary rows of several runs or batch sets; the first row per batch wins."""
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s.join(out.select("file_name"), "file_name", "left_anti"))
-    return out

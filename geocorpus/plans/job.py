@@ -1,6 +1,6 @@
 """The incremental corpus job: stage tables, done markers, skip / resume / fresh.
 
-Layout under the job's root folder (all tables partitioned by ``file_name``):
+Layout under the job's root folder (all tables partitioned by ``file_name``, except counts and markers):
 
 ==============  =========================================================
 ``parsed``      raw lines parsed to posts or reasons (Parquet), if the run starts from raw lines
@@ -126,7 +126,7 @@ class CorpusJob:
         ids = posts.select("file_name", "tweet_id").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias(total))
         mentioning = selected.groupBy("file_name").agg(F.count(F.lit(1)).alias(specific))
         counts = ids.join(mentioning, "file_name", "left").fillna(0, [specific])
-        K.write_parquet(counts.withColumn(outside, F.col(total) - F.col(specific)), self.path("post_counts"))
+        K.append_parquet(counts.withColumn(outside, F.col(total) - F.col(specific)).coalesce(1), self.path("post_counts"))
         self.mark(batches, ["filter"])
 
     def lookup_stage(self, texts: DataFrame, batches: list[str], stored_lookups: DataFrame | None = None,
@@ -195,6 +195,7 @@ class CorpusJob:
         if K.exists(self.spark, stored_path):
             columns = ", ".join(["file_name string", *(f"{n} bigint" for n in summary_names(self.label)[:3])])
             stored = self.spark.read.schema(columns).parquet(stored_path).where(F.col("file_name").isin(batches))
+            stored = stored.dropDuplicates(["file_name"])  # a repeated stage appends the same counts again
             have = sorted(r[0] for r in stored.select("file_name").distinct().collect())
             parts.append(stored.select("file_name", *summary_names(self.label)[:3]))
         rest = [b for b in batches if b not in have]

@@ -39,7 +39,3 @@ def pending_batches(batch_files: DataFrame, stage_log: DataFrame) -> DataFrame:
     next_stage = F.element_at(F.filter(order, lambda s: ~F.array_contains(F.col("__done"), s)), 1)
     return (j.where(~F.array_contains(F.col("__done"), F.lit("summary")))
             .select("file_name", "batch_date", next_stage.alias("next_stage"), "has_archive"))
-
-
-def _has(stage: str) -> F.Column:
-    return F.coalesce(F.array_contains(F.col("__done"), F.lit(stage)), F.lit(False))

@@ -29,17 +29,6 @@ POSTS = T.StructType([
     T.StructField("tweet_locations", LOC_LIST, True),
 ])
 
-# A post line of a JSON Lines file: what the JSON reader is asked for.  Ids are
-# read as text first so that quoted ids and bare ids are both exact.
-POST_JSON = T.StructType([
-    T.StructField("tweet_id", T.StringType(), True),
-    T.StructField("created_at", T.StringType(), True),
-    T.StructField("user_location", LOC, True),
-    T.StructField("geo", LOC, True),
-    T.StructField("place", LOC, True),
-    T.StructField("tweet_locations", LOC_LIST, True),
-])
-
 # A looked-up text record.
 TEXTS = T.StructType([
     T.StructField("id", T.LongType(), True),

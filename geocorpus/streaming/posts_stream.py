@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geocorpus.functions import locations as FL
 from geocorpus.operators import corpus as C
 from geocorpus.operators.dedup import dedup_keep_first
+from geocorpus.operators.summary import summary_counts
 from geocorpus.operators.updates import base_locations, latest_updates, upsert_locations
 from geocorpus.schemas import POSTS, summary_names
 from geocorpus.sinks import batches as K
@@ -118,15 +119,13 @@ def corpus_handler(root: str, texts: DataFrame, country: str = "in", label: str
 
 
 def summary_handler(root: str, texts: DataFrame, country: str = "in", label: str = "india") -> Callable[[DataFrame, int], None]:
-    from geocorpus.operators.summary import post_counts, text_counts_by_post
-
     def handle(batch: DataFrame, epoch: int) -> None:
         kept = new_first_rows(batch, root, epoch)
         flagged = kept.select("file_name", "tweet_id",
                               FL.author_in_country(country).alias(f"is_user_{label}_based"),
                               FL.mentions_country(country).alias(f"is_tweet_locations_inc_{label}"))
-        parts = post_counts(flagged, label).join(text_counts_by_post(flagged, texts, label), "file_name", "left")
-        write_epoch(parts, root, "summary_parts", epoch)
+        wanted = flagged.where(F.col(f"is_tweet_locations_inc_{label}") == 1).select(F.col("tweet_id").alias("id"))
+        write_epoch(summary_counts(flagged, wanted, texts, label), root, "summary_parts", epoch)
     return handle
 
 
