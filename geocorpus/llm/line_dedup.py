@@ -3,6 +3,10 @@
 For every distinct line a HyperLogLog sketch of its sites is merged by
 aggregation, so a line on millions of pages moves one small sketch per task.
 Lines whose estimate is too close to the threshold to call are counted exactly.
+
+A document that consists of such lines for the most part is either a copy, whose text
+would be lost with its lines, or a short page around them.  Only a comparison with
+other documents tells: a copy has the word shingles of another one.
 """
 
 from __future__ import annotations
@@ -11,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocorpus.llm.batches import stored
+from geocorpus.llm.words import SHINGLE_WORDS
 
 MIN_SITES = 5
 SKETCH_LOG2 = 8
 DOUBT = 0.3  # relative; over four standard errors of a sketch with 2**8 registers
+SAMPLES = 4  # pairs of documents shown for each line to the others that have it
+COMPARED = 4  # documents with the most lines in common that each is compared with
 
 
 def lines_of(text: Column) -> Column:
@@ -46,26 +53,63 @@ def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, text_col: str = "t
     return sure.unionAll(counted)
 
 
+def _shingles(text: Column) -> Column:
+    """Sorted distinct hashes of the word shingles of a text that is not blank."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(lower, "[ \\t\\n\\x0b\\f\\r]+"), lambda word: word != "")
+    return F.transform(F.array(words), lambda w: F.array_sort(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, SHINGLE_WORDS))))))[0]
+
+
+def _copies(pages: DataFrame) -> DataFrame:
+    """Which pages (``id``, ``text``, boilerplate ``lines``) have three quarters of their shingles in common with another.
+
+    Every line shows a few of the pages that have it, the same ones to all.  A page is
+    compared with those that most of its lines show.  Returns ``id`` and the hashes of its copied texts.
+    """
+    pages = stored(pages.select("id", F.xxhash64("text").alias("version"), "lines", _shingles(F.col("text")).alias("shingles"))
+                   .withColumn("key", F.xxhash64("shingles")), "line-pages")
+    sets = stored(pages.groupBy("key").agg(F.count(F.lit(1)).alias("pages"), F.first("lines").alias("lines"), F.first("shingles").alias("shingles")), "line-sets")
+    lines = sets.select("key", F.explode("lines").alias("line"))
+    order = [F.xxhash64(F.lit(k), "key") for k in range(SAMPLES)]
+    shown = lines.groupBy("line").agg(F.array_distinct(F.array(*[pick("key", o) for o in order for pick in (F.min_by, F.max_by)])).alias("others"))
+    common = (lines.join(sets.where("pages = 1").select("key"), "key", "left_semi").join(shown, "line").select("key", F.explode("others").alias("other"))
+              .where("key != other").groupBy("key", "other").agg(F.count(F.lit(1)).alias("n")))
+    nearest = common.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "other")), asc=False), 1, COMPARED).alias("others"))
+    shared = F.size(F.array_intersect("shingles", "other_shingles"))
+    near = (nearest.select("key", F.explode("others.other").alias("other")).join(sets.select("key", "shingles"), "key")
+            .join(sets.select(F.col("key").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+            .where(100 * shared >= 75 * (F.size("shingles") + F.size("other_shingles") - shared)).select("key"))
+    copied = sets.where("pages > 1").select("key").unionAll(near)
+    return pages.join(copied, "key", "left_semi").groupBy("id").agg(F.collect_set("version").alias("copies"))
+
+
 def remove_boilerplate(docs: DataFrame, boilerplate: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Take boilerplate lines out of every text; adds ``n_lines`` and ``n_removed``.
 
-    A document that consists of such lines by half or more (of its characters) is a copy rather
-    than a page with boilerplate around its text.  It is left whole, for
-    deduplication of documents to choose one copy.  Null texts stay null, with
-    no lines.  Rows with equal ids are cleaned each by its own lines.
+    A document that consists of such lines by half or more (of its characters) is left whole
+    if it is a copy of another one with many such lines, for deduplication of documents to
+    choose one copy.  All others are cleaned, even if nothing remains.  Null texts
+    stay null, with no lines.  Rows with equal ids are cleaned each by its own lines.
     """
-    lines = docs.select(F.col(id_col).alias("__line_id"), F.explode(F.array_distinct(F.transform(lines_of(F.col(text_col)), line_key))).alias("line"))
-    hits = (lines.join(boilerplate, "line", "left_semi").where("__line_id is not null")
-            .groupBy("__line_id").agg(F.collect_set("line").alias("__line_hits")))
+    keys = F.transform(lines_of(F.col(text_col)), line_key)
+    lines = docs.select(F.col(id_col).alias("__line_id"), F.explode(F.array_distinct(keys)).alias("line"))
+    hits = stored(lines.join(boilerplate, "line", "left_semi").where("__line_id is not null")
+                  .groupBy("__line_id").agg(F.collect_set("line").alias("__line_hits")), "line-hits")
     kept = F.filter(lines_of(F.col(text_col)), lambda line: ~F.array_contains("__line_hits", line_key(line)))
     rest = F.array_join(kept, "\n")
+    # A copy of a document that is half boilerplate can itself have somewhat less.
+    pages = (docs.select(id_col, text_col).join(hits, F.col(id_col) == F.col("__line_id")).where(F.length(rest) * 4 <= F.length(text_col) * 3)
+             .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.array_intersect(keys, "__line_hits").alias("lines")))
+    marked = hits.join(_copies(pages).select(F.col("id").alias("__line_id"), F.col("copies").alias("__line_copies")), "__line_id", "left")
     total = F.coalesce(F.size(lines_of(F.col(text_col))), F.lit(0))
-    cut = F.when(F.col("__line_hits").isNotNull() & (F.length(F.col("__line_rest")) * 2 > F.length(text_col)), True).otherwise(False)
-    joined = (docs.drop("n_lines", "n_removed").join(hits, F.col(id_col) == F.col("__line_id"), "left")
-              .withColumn("__line_rest", F.when(F.col("__line_hits").isNotNull(), rest)).withColumn("__line_cut", cut))
+    copy = F.coalesce(F.array_contains("__line_copies", F.xxhash64(text_col)), F.lit(False))
+    cut = F.col("__line_hits").isNotNull() & F.col(text_col).isNotNull() & ((F.length("__line_rest") * 2 > F.length(text_col)) | ~copy)
+    joined = (docs.drop("n_lines", "n_removed").join(marked, F.col(id_col) == F.col("__line_id"), "left")
+              .withColumn("__line_rest", F.when(F.col("__line_hits").isNotNull(), rest))
+              .withColumn("__line_left", F.when(F.col("__line_hits").isNotNull(), F.size(kept))).withColumn("__line_cut", cut))
     n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(total)
-    left = F.size(lines_of(F.col("__line_rest")))
-    return (joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.when(F.col("__line_cut"), F.col("n_lines") - left).otherwise(0))
+    return (joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.when(F.col("__line_cut"), F.col("n_lines") - F.col("__line_left")).otherwise(0))
             .withColumn(text_col, F.when(F.col("__line_cut"), F.col("__line_rest")).otherwise(F.col(text_col)))
             .select(*[c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")], "n_lines", "n_removed"))
 

@@ -95,6 +95,18 @@ def test_lines_on_many_sites_go_and_copies_stay_whole(spark):
     assert found[40].text is None and found[41].text == "" and found[42].n_removed == 0 and len(found) == len(rows)
 
 
+def test_short_pages_around_shared_lines_are_cleaned_and_edited_copies_stay_whole(spark):
+    passage = "A long passage that many sites quote and that makes up most of each page."
+    rows = [(k, f"Own {k}.\n{passage}", f"s{k}") for k in range(8)] + [(9, passage + "\n" + passage, "s1")]
+    lines = [" ".join(f"w{n}x{k}" for k in range(30)) for n in range(12)]
+    copies = {20 + k: "\n".join(line + " edited" * (n == k) for n, line in enumerate(lines)) for k in range(8)}
+    rows += [(k, text, f"s{k}") for k, text in copies.items()]
+    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(found[k].text == f"Own {k}." and found[k].n_removed == 1 for k in range(8))
+    assert (found[9].text, found[9].n_lines, found[9].n_removed) == ("", 2, 2)
+    assert all(found[k].text == text and found[k].n_removed == 0 for k, text in copies.items())
+
+
 @pytest.mark.parametrize("shard_vectors", [30, 10_000])
 def test_near_vectors_match_all_pairs(spark, shard_vectors):
     random = np.random.default_rng(3)
