@@ -4,7 +4,8 @@ Equal vectors are merged first.  The others of a label are dealt over shards of
 bounded size, each with a small-world graph, and every vector is looked up in every shard
 of its label.  A lookup whose beam is full of links is repeated with a wider
 one, in the end as a scan of the shard.  An audit of each shard compares a
-sample of lookups with scans and widens all beams until enough links are found.
+sample of lookups with scans and widens all beams until enough links are found;
+if even the widest beam misses too many, all lookups scan the shard.
 Links count only after their cosine is computed in double precision.
 """
 
@@ -45,7 +46,7 @@ class Shard:
     def _audit(self) -> None:
         sample = self.vectors[::max(1, len(self.ids) // AUDITED)]
         wanted = self.scan(sample)
-        while self.beam < WIDEST_BEAM:
+        while self.beam <= WIDEST_BEAM:  # beyond it, lookups are scans
             found = self.links(sample)
             if sum(map(len, found)) >= RECALL * sum(map(len, wanted)):
                 break

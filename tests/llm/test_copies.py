@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from geocorpus.llm import near_vectors as vectors_module
 from geocorpus.llm.components import connected_components
 from geocorpus.llm.exact_dedup import dedup_texts, rice_decode, rice_encode
 from geocorpus.llm.jaccard_join import jaccard_groups
@@ -122,6 +123,21 @@ def test_near_vectors_match_all_pairs(spark, shard_vectors):
     assert len(links) > 100 and {tuple(r) for r in found.collect()} == wanted
 
 
+def test_a_shard_whose_widest_beam_misses_links_is_scanned(monkeypatch):
+    class Misses(vectors_module.SmallWorld):
+        """Finds nothing but the nearest vector."""
+
+        def search(self, queries, beam):
+            found, scores = super().search(queries, beam)
+            scores[:, 1:] = -1
+            return found, scores
+
+    monkeypatch.setattr(vectors_module, "SmallWorld", Misses)
+    vectors = np.random.default_rng(6).normal(size=(300, 8)) * 0.1 + 1
+    shard = vectors_module.Shard(np.arange(300), np.ones(300, np.int64), vectors, 0.93)
+    assert [len(x) for x in shard.links(shard.vectors)] == [len(x) for x in shard.scan(shard.vectors)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
