@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1000  # a key is hot if it has at least one in so many rows, so no more keys than this can be hot
 
 
-def join_by_key(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", small: Column | None = None) -> DataFrame:
+def join_by_key(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", small: Column | None = None, total: int | None = None) -> DataFrame:
     """Join ``rows`` with the one row that ``keyed`` has for each key; ``how`` is inner or left.
 
     ``keyed`` also has ``uses``, the number of rows with the key.  Hot keys are
     broadcast, ``HOT_SHARE`` of them at most, so their rows stay where they are; only the
     other rows are shuffled.  ``small`` says which rows of ``keyed`` may be broadcast if they
-    hold values of any length.  Both tables are read twice and should be stored ones.
+    hold values of any length, ``total`` how many rows there are, if that is known.  Both tables are read
+    twice and should be stored ones.
     """
-    total = keyed.agg(F.sum("uses")).first()[0] or 0
+    if total is None:
+        total = keyed.agg(F.sum("uses")).first()[0] or 0
     hot = (F.col("uses") * HOT_SHARE >= total) & (F.lit(True) if small is None else small)
     often, seldom = F.broadcast(keyed.where(hot).drop("uses")), keyed.where(~hot).drop("uses")
     return rows.join(often, keys).unionByName(rows.join(often.select(*keys), keys, "left_anti").join(seldom, keys, how))

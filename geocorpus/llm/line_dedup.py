@@ -3,10 +3,7 @@
 For every distinct line a HyperLogLog sketch of its sites is merged by
 aggregation, so a line on millions of pages moves one small sketch per task.
 Lines whose estimate is too close to the threshold to call are counted exactly.
-
-A document that consists of such lines for the most part is either a copy, whose text
-would be lost with its lines, or a short page around them.  Only a comparison with
-other documents tells: a copy has the word shingles of another one.
+Everything is decided from hashes and places of lines; texts are moved once, to have lines taken out.
 """
 
 from __future__ import annotations
@@ -15,13 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocorpus.llm.batches import stored
-from geocorpus.llm.words import SHINGLE_WORDS
+from geocorpus.llm.hot_keys import join_by_key
 
 MIN_SITES = 5
 SKETCH_LOG2 = 8
 DOUBT = 0.3  # relative; over four standard errors of a sketch with 2**8 registers
-SAMPLES = 4  # pairs of documents shown for each line to the others that have it
-COMPARED = 4  # documents with the most lines in common that each is compared with
 
 
 def lines_of(text: Column) -> Column:
@@ -34,86 +29,56 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c")))
 
 
-def _occurrences(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
+def page_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+    """One row per line that isn't blank: hashes of its ``page``, ``site`` and ``line``, its ``place`` on the page and its share of the text."""
     site = F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit(""))
-    keys = F.filter(F.transform(lines_of(F.col(text_col)), line_key), lambda key: key != line_key(F.lit("")))
-    return docs.select(F.xxhash64(site).alias("site"), F.explode(F.array_distinct(keys)).alias("line"))
+    lines = F.transform(lines_of(F.col(text_col)), lambda line: F.struct(line_key(line).alias("line"), (F.length(line) / F.greatest(F.length(text_col), F.lit(1))).cast("float").alias("share")))
+    return (docs.select(F.xxhash64(id_col, text_col).alias("page"), F.xxhash64(site).alias("site"), F.posexplode(lines).alias("place", "found"))
+            .select("page", "site", "place", "found.*").where(F.col("line") != line_key(F.lit(""))))
 
 
-def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Keys of the lines that appear on at least ``min_sites`` distinct sites (``line``)."""
-    found = _occurrences(docs, text_col, site_col)
-    # Written out, so that the join below reads two shuffles and Spark can split a line on very many pages.
-    estimates = stored(found.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"))
+def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The lines (``line``, and ``uses``, how often it occurs) that appear on at least ``min_sites`` distinct sites."""
+    estimates = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("uses"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"))
                        .where(F.col("sites") >= min_sites * (1 - DOUBT)), "line-spread")
-    sure = estimates.where(F.col("sites") > min_sites * (1 + DOUBT)).select("line")
-    near = estimates.where(F.col("sites") <= min_sites * (1 + DOUBT)).select("line")
-    counted = (found.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
+    near = estimates.where(F.col("sites") <= min_sites * (1 + DOUBT)).select("line", "uses")
+    counted = (join_by_key(lines.select("line", "site"), near, ["line"]).distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
                .where(F.col("sites") >= min_sites).select("line"))
-    return sure.unionAll(counted)
-
-
-def _shingles(text: Column) -> Column:
-    """Sorted distinct hashes of the word shingles of a text that is not blank."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lower, "[ \\t\\n\\x0b\\f\\r]+"), lambda word: word != "")
-    return F.transform(F.array(words), lambda w: F.array_sort(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, SHINGLE_WORDS))))))[0]
-
-
-def _copies(pages: DataFrame) -> DataFrame:
-    """Which pages (``id``, ``text``, boilerplate ``lines``) have three quarters of their shingles in common with another.
-
-    Every line shows a few of the pages that have it, the same ones to all.  A page is
-    compared with those that most of its lines show.  Returns ``id`` and the hashes of its copied texts.
-    """
-    pages = stored(pages.select("id", F.xxhash64("text").alias("version"), "lines", _shingles(F.col("text")).alias("shingles"))
-                   .withColumn("key", F.xxhash64("shingles")), "line-pages")
-    sets = stored(pages.groupBy("key").agg(F.count(F.lit(1)).alias("pages"), F.first("lines").alias("lines"), F.first("shingles").alias("shingles")), "line-sets")
-    lines = sets.select("key", F.explode("lines").alias("line"))
-    order = [F.xxhash64(F.lit(k), "key") for k in range(SAMPLES)]
-    shown = lines.groupBy("line").agg(F.array_distinct(F.array(*[pick("key", o) for o in order for pick in (F.min_by, F.max_by)])).alias("others"))
-    common = (lines.join(sets.where("pages = 1").select("key"), "key", "left_semi").join(shown, "line").select("key", F.explode("others").alias("other"))
-              .where("key != other").groupBy("key", "other").agg(F.count(F.lit(1)).alias("n")))
-    nearest = common.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "other")), asc=False), 1, COMPARED).alias("others"))
-    shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    near = (nearest.select("key", F.explode("others.other").alias("other")).join(sets.select("key", "shingles"), "key")
-            .join(sets.select(F.col("key").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-            .where(100 * shared >= 75 * (F.size("shingles") + F.size("other_shingles") - shared)).select("key"))
-    copied = sets.where("pages > 1").select("key").unionAll(near)
-    return pages.join(copied, "key", "left_semi").groupBy("id").agg(F.collect_set("version").alias("copies"))
-
-
-def remove_boilerplate(docs: DataFrame, boilerplate: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Take boilerplate lines out of every text; adds ``n_lines`` and ``n_removed``.
-
-    A document that consists of such lines by half or more (of its characters) is left whole
-    if it is a copy of another one with many such lines, for deduplication of documents to
-    choose one copy.  All others are cleaned, even if nothing remains.  Null texts
-    stay null, with no lines.  Rows with equal ids are cleaned each by its own lines.
+    return stored(estimates.where(F.col("sites") > min_sites * (1 + DOUBT)).select("line", "uses").unionAll(near.join(counted, "line")), "spread-lines")
+
+
+def remove_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Take ``lines`` (``page`` and ``place``) out of the texts; adds ``n_lines`` and ``n_removed``."""
+    places = stored(lines.groupBy("page").agg(F.sort_array(F.collect_set("place")).alias("__line_places")), "line-places")
+    # What stays is cut out between the places that go, in time linear in the text.
+    ends = F.concat(F.array(F.lit(-1)), F.col("__line_places"), F.array(F.col("n_lines")))
+    kept = F.transform(F.array(F.struct(lines_of(F.col(text_col)).alias("lines"), ends.alias("ends"))), lambda page: F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(page["ends"]) - 2), lambda k: F.slice(page["lines"], page["ends"][k] + 2, page["ends"][k + 1] - page["ends"][k] - 1))))[0]
+    columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
+    return (docs.select(*columns).withColumn("__line_page", F.xxhash64(id_col, text_col))
+            .join(places.withColumnRenamed("page", "__line_page").hint("merge"), "__line_page", "left")
+            .withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines_of(F.col(text_col)))))
+            .withColumn("n_removed", F.coalesce(F.size("__line_places"), F.lit(0)))
+            .withColumn(text_col, F.when(F.col("n_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col)))
+            .select(*columns, "n_lines", "n_removed"))
+
+
+def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, keep_copied_pages: bool = False) -> DataFrame:
+    """Remove from every text the lines that appear on at least ``min_sites`` sources; adds ``n_lines`` and ``n_removed``.
+
+    A line is compared without white space at its ends; blank lines stay.  Null texts stay null, with no lines;
+    a text of nothing but such lines becomes empty.  A null source is a site of its own, and rows without or with
+    repeated ids are treated like any other.
+
+    A page that many sites copy consists of such lines, and all its copies would vanish.  With
+    ``keep_copied_pages``, for use before copies are reduced to one, only sites count
+    that have the line on a page of which spread lines make up less than half: there it is an addition
+    to other text.  Lines found only on copies of a page thus stay, on however many sites.
     """
-    keys = F.transform(lines_of(F.col(text_col)), line_key)
-    lines = docs.select(F.col(id_col).alias("__line_id"), F.explode(F.array_distinct(keys)).alias("line"))
-    hits = stored(lines.join(boilerplate, "line", "left_semi").where("__line_id is not null")
-                  .groupBy("__line_id").agg(F.collect_set("line").alias("__line_hits")), "line-hits")
-    kept = F.filter(lines_of(F.col(text_col)), lambda line: ~F.array_contains("__line_hits", line_key(line)))
-    rest = F.array_join(kept, "\n")
-    # A copy of a document that is half boilerplate can itself have somewhat less.
-    pages = (docs.select(id_col, text_col).join(hits, F.col(id_col) == F.col("__line_id")).where(F.length(rest) * 4 <= F.length(text_col) * 3)
-             .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.array_intersect(keys, "__line_hits").alias("lines")))
-    marked = hits.join(_copies(pages).select(F.col("id").alias("__line_id"), F.col("copies").alias("__line_copies")), "__line_id", "left")
-    total = F.coalesce(F.size(lines_of(F.col(text_col))), F.lit(0))
-    copy = F.coalesce(F.array_contains("__line_copies", F.xxhash64(text_col)), F.lit(False))
-    cut = F.col("__line_hits").isNotNull() & F.col(text_col).isNotNull() & ((F.length("__line_rest") * 2 > F.length(text_col)) | ~copy)
-    joined = (docs.drop("n_lines", "n_removed").join(marked, F.col(id_col) == F.col("__line_id"), "left")
-              .withColumn("__line_rest", F.when(F.col("__line_hits").isNotNull(), rest))
-              .withColumn("__line_left", F.when(F.col("__line_hits").isNotNull(), F.size(kept))).withColumn("__line_cut", cut))
-    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(total)
-    return (joined.withColumn("n_lines", n_lines).withColumn("n_removed", F.when(F.col("__line_cut"), F.col("n_lines") - F.col("__line_left")).otherwise(0))
-            .withColumn(text_col, F.when(F.col("__line_cut"), F.col("__line_rest")).otherwise(F.col(text_col)))
-            .select(*[c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")], "n_lines", "n_removed"))
-
-
-def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Remove from ``docs`` the lines that they share across at least ``min_sites`` sources."""
-    return remove_boilerplate(docs, stored(spread_lines(docs, min_sites), "boilerplate-lines"))
+    lines = stored(page_lines(docs), "page-lines")
+    found = join_by_key(lines, spread_lines(lines, min_sites), ["line"])
+    if keep_copied_pages:
+        found = stored(found, "spread-places")
+        copied = found.groupBy("page").agg(F.sum("share").alias("share")).where("share >= 0.5").select("page")
+        found = join_by_key(found, spread_lines(stored(found.join(copied, "page", "left_anti"), "added-lines"), min_sites), ["line"])
+    return remove_lines(docs, found)
