@@ -15,21 +15,26 @@ joined exactly, again in regions of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocorpus.llm.batches import in_batches, stored, text_bytes
 from geocorpus.llm.components import connected_components
+from geocorpus.llm.hot_keys import join_by_key
 from geocorpus.llm.words import mix, shingle_set
 
-SLICES = 512  # of the shingle hashes; each goes to one task
+SLICES = 512  # of the shingle hashes, or more if one would get over SLICE_SHINGLES
+SLICE_SHINGLES = 8_000_000
 HEAT_BITS = 20
 HOT_RANGES = 1 << 16  # most common hash ranges whose order every task knows
 MEMBERS = 64  # documents of a family in one region
 GATHERED = 2_000_000
+NO_ID = (1 << 63) - 1
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -143,42 +148,50 @@ def exact_links(sets: list[np.ndarray], left: list[int], right: list[int]) -> It
                 yield k, right[m]
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Hash of a document's id and text, which tells rows apart that have only one of them in common."""
+    return F.xxhash64(id_col, text_col)
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents connected by links: the id column, ``n_shingles`` and ``component_id``.
+    """Group documents connected by links: the id column, ``n_shingles``, ``component_id``, ``row_key`` and ``kept``.
 
     Words are split at ASCII white space, A-Z lower-cased; a text of fewer than
     five words is one shingle.  Null and blank texts have no shingles and are
     linked with nothing.  ``component_id`` is the smallest id reachable by
-    links.  Ids are integers; rows that repeat one are grouped by each of their texts.
+    links.  Ids are integers; of rows that repeat one, each is linked by its own text.  Rows without an id
+    are linked like others and come last by id.  ``kept`` marks one document of each group, that with
+    the smallest id (rows that repeat it are marked alike), and every document without shingles.  ``row_key`` is ``row_key()`` of the row.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heat, names = np.zeros(1 << HEAT_BITS, np.int64), ["doc", "size", "key", "profile", "range", "heat"]
+        heat, names = np.zeros(1 << HEAT_BITS, np.int64), ["doc", "row", "size", "key", "profile", "range", "heat"]
         for batch in batches:
             rows = []
-            for text in text_bytes(batch.column(1)):
+            for text in text_bytes(batch.column(2)):
                 shingles = shingle_set(text)
                 np.add.at(heat, (shingles >> np.uint64(64 - HEAT_BITS)).astype(np.int64), 1)
                 rows.append((len(shingles), set_key(shingles), profile(shingles)))
             if rows:
                 sizes, keys, profiles = zip(*rows, strict=True)
-                yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(profiles, pa.binary()),
+                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(profiles, pa.binary()),
                                        pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], names=names)
         hot = np.flatnonzero(heat >= max(8, 4 * heat.mean()))
         none = pa.nulls(len(hot), pa.int64())
-        yield pa.record_batch([none, none, none, pa.nulls(len(hot), pa.binary()), pa.array(hot.astype(np.int32)), pa.array(heat[hot])], names=names)
+        yield pa.record_batch([none, none, none, none, pa.nulls(len(hot), pa.binary()), pa.array(hot.astype(np.int32)), pa.array(heat[hot])], names=names)
 
-    described = stored(texts.mapInArrow(describe, "doc bigint, size bigint, key bigint, profile binary, range int, heat bigint"), "shingle-sets")
+    described = stored(texts.mapInArrow(describe, "doc bigint, row bigint, size bigint, key bigint, profile binary, range int, heat bigint"), "shingle-sets")
     rows = described.where("range is null")
-    nodes = stored(rows.where("size > 0 and doc is not null").groupBy("key")
-                   .agg(F.min("doc").alias("node"), F.first("size").alias("size"), F.first("profile").alias("profile")), "distinct-sets")
+    nodes = stored(rows.where("size > 0").groupBy("key")
+                   .agg(F.min(F.struct("doc", "row")).alias("first"), F.count(F.lit(1)).alias("uses"), F.first("size").alias("size"), F.first("profile").alias("profile")), "distinct-sets")
     hottest = described.where("range is not null").groupBy("range").agg(F.sum("heat").alias("heat")).orderBy(F.desc("heat"), "range").limit(HOT_RANGES)
     heat = np.zeros(1 << HEAT_BITS, np.int32)
     for row in hottest.collect():
         heat[row.range] = min(row.heat, 2**31 - 1)
     shared_heat = spark.sparkContext.broadcast(heat)
+    slices = max(SLICES, (rows.agg(F.sum("size")).first()[0] or 0) // 4 // SLICE_SHINGLES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heat, seen = shared_heat.value, set()
@@ -202,10 +215,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def sliced(regions: list, keys: list) -> Iterator[tuple]:
             region, key = np.concatenate(regions), np.concatenate(keys)
-            part = (mix(region) % np.uint64(SLICES)).astype(np.int64)
+            part = (mix(region) % np.uint64(slices)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(SLICES + 1))
-            for k in range(SLICES):
+            cuts = np.searchsorted(part[order], np.arange(slices + 1))
+            for k in range(slices):
                 members = order[cuts[k]:cuts[k + 1]]
                 if len(members):
                     yield k, region[members].tobytes(), key[members].tobytes()
@@ -213,11 +226,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         yield from in_batches(gathered(), schema, 64)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        regions, keys = [], []
-        for batch in batches:
-            regions += [np.frombuffer(b, np.int64) for b in batch.column(1).to_pylist()]
-            keys += [np.frombuffer(b, np.int64) for b in batch.column(2).to_pylist()]
-        if regions:
+        pieces = ((k, r, d) for batch in batches for k, r, d in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for _, slice_ in groupby(pieces, itemgetter(0)):
+            regions, keys = zip(*((np.frombuffer(r, np.int64), np.frombuffer(d, np.int64)) for _, r, d in slice_), strict=True)
             region, key = np.concatenate(regions), np.concatenate(keys)
             order = np.lexsort((key, region))
             region, key = region[order], key[order]
@@ -240,17 +251,17 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.record_batch([pa.array(nodes[a]), pa.array(nodes[b])], names=["a", "b"])
 
     sent = texts.select("text").mapInArrow(send, "slice int, regions binary, keys binary")
-    met = sent.repartition("slice").mapInArrow(meet, "region bigint, key bigint")
-    plausible = (met.join(nodes, "key").select("region", "node", "size", "profile").repartition("region")
+    met = sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(meet, "region bigint, key bigint")
+    plausible = (met.join(nodes, "key").select("region", "key", "size", "profile").repartition("region")
                  .mapInArrow(narrow, "a bigint, b bigint"))
     families = connected_components(plausible)
 
-    counts = families.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).cast("int").alias("parts"))
-    members = (families.join(counts, "component_id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-               .join(nodes.select(F.col("node").alias("id"), "key"), "id"))
+    counts = stored(families.groupBy("component_id").agg(F.count(F.lit(1)).alias("uses")), "family-sizes").withColumn("parts", F.ceil(F.col("uses") / MEMBERS).cast("int"))
+    members = (join_by_key(families, counts, ["component_id"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+               .join(nodes.select(F.col("key").alias("id"), "first.row"), "id"))
     part, other = F.col("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    regions = (texts.join(members, texts["doc"] == members["id"]).withColumn("other", other)
-               .select(F.col("component_id").alias("family"), F.least(part, "other").alias("low"), F.greatest(part, "other").alias("high"), "part", "id", "key", "text")
+    regions = (texts.join(members, "row").withColumn("other", other)
+               .select(F.col("component_id").alias("family"), F.least(part, "other").alias("low"), F.greatest(part, "other").alias("high"), "part", "id", "text")
                .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "id"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,20 +276,23 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         def found() -> Iterator[tuple[int, int]]:
             region, rows = None, []
             for batch in batches:
-                columns = [batch.column(k).to_pylist() for k in range(6)]
-                for family, low, high, part, node, key, text in zip(*columns, text_bytes(batch.column(6)), strict=True):
+                columns = [batch.column(k).to_pylist() for k in range(5)]
+                for family, low, high, part, key, text in zip(*columns, text_bytes(batch.column(5)), strict=True):
                     if (family, low, high) != region:
                         yield from links(region, rows)
                         region, rows = (family, low, high), []
-                    shingles = shingle_set(text)
-                    if set_key(shingles) == key:  # not another text under the same id
-                        rows.append((part, node, shingles))
+                    rows.append((part, key, shingle_set(text)))
             yield from links(region, rows)
 
         yield from in_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     groups = connected_components(regions.mapInArrow(join, "a bigint, b bigint"))
-    classes = nodes.select("key", "node").join(groups, nodes["node"] == groups["id"], "left").select("key", F.coalesce("component_id", "node").alias("component_id"))
-    return (rows.select("doc", "size", F.when(F.col("size") > 0, F.col("key")).otherwise(-1 - F.abs(F.xxhash64("doc") % (1 << 62))).alias("key"))
-            .join(classes, "key", "left")
-            .select(F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")))
+    grouped = stored(nodes.select("key", "first", F.col("uses").alias("copies")).join(groups.withColumnRenamed("id", "key"), "key", "left")
+                     .withColumn("component_id", F.coalesce("component_id", "key")), "grouped-sets")
+    kept = stored(grouped.groupBy("component_id").agg(F.min("first").alias("kept"), F.count(F.lit(1)).alias("uses")), "kept-documents")
+    classes = stored(join_by_key(grouped, kept, ["component_id"]).select("key", "kept", F.col("copies").alias("uses")), "classes")
+    alone = F.struct("doc", "row")
+    return (join_by_key(rows.select("doc", "row", "size", F.when(F.col("size") > 0, F.col("key")).otherwise(F.col("row")).alias("key")), classes, ["key"], "left")
+            .withColumn("kept", F.when(F.col("size") > 0, F.coalesce("kept", alone)).otherwise(alone))
+            .select(F.nullif("doc", F.lit(NO_ID)).cast(docs.schema[id_col].dataType).alias(id_col), F.col("size").alias("n_shingles"), F.nullif("kept.doc", F.lit(NO_ID)).alias("component_id"),
+                    F.col("row").alias("row_key"), F.col("kept").eqNullSafe(alone).alias("kept")))

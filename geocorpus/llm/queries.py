@@ -37,7 +37,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents connected by word shingles that are three quarters the same."""
-    return jaccard_groups(table(spark, folder, "documents"))
+    return jaccard_groups(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

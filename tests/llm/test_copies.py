@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -82,30 +82,57 @@ def test_jaccard_groups_match_all_pairs(spark):
     assert len(links) > 50
     group = grouped(links, sets)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 key", "2 size").repartition(3)
-    assert {tuple(r) for r in jaccard_groups(docs).collect()} == {(i, len(s), group[i]) for i, s in sets.items()}
-
-
-def test_lines_on_many_sites_go_and_copies_stay_whole(spark):
-    own = "A long line of its own that makes up most of this page, number {}."
-    rows = [(k, f"Share this page\n{own.format(k)}\n\nShare this page ", f"s{k % 6}") for k in range(12)]
-    rows += [(20 + k, "The same text everywhere.\nShare this page", f"s{k}") for k in range(6)]
-    rows += [(40, None, "s1"), (41, "", None), (42, "Only here", None)]
-    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), min_sites=5).collect()}
-    assert found[3].text == own.format(3) + "\n" and (found[3].n_lines, found[3].n_removed) == (4, 2)
-    assert found[21].text == "The same text everywhere.\nShare this page" and found[21].n_removed == 0
-    assert found[40].text is None and found[41].text == "" and found[42].n_removed == 0 and len(found) == len(rows)
-
-
-def test_short_pages_around_shared_lines_are_cleaned_and_edited_copies_stay_whole(spark):
-    passage = "A long passage that many sites quote and that makes up most of each page."
-    rows = [(k, f"Own {k}.\n{passage}", f"s{k}") for k in range(8)] + [(9, passage + "\n" + passage, "s1")]
-    lines = [" ".join(f"w{n}x{k}" for k in range(30)) for n in range(12)]
-    copies = {20 + k: "\n".join(line + " edited" * (n == k) for n, line in enumerate(lines)) for k in range(8)}
-    rows += [(k, text, f"s{k}") for k, text in copies.items()]
-    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
-    assert all(found[k].text == f"Own {k}." and found[k].n_removed == 1 for k in range(8))
-    assert (found[9].text, found[9].n_lines, found[9].n_removed) == ("", 2, 2)
-    assert all(found[k].text == text and found[k].n_removed == 0 for k, text in copies.items())
+    found = jaccard_groups(docs).collect()
+    assert {tuple(r)[:3] for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
+    assert {r.doc_id for r in found if r.kept} == set(group.values()) and len(found) == len(sets)
+
+
+def test_ids_that_repeat_are_linked_by_each_text(spark):
+    texts = {name: " ".join(f"{name}{k}" for k in range(60)) for name in "abc"}
+    rows = [(1, texts["a"]), (1, texts["b"]), (2, texts["a"] + " x"), (3, texts["b"] + " x"), (7, texts["c"]), (7, texts["c"]), (7, texts["a"]), (None, texts["c"]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in jaccard_groups(docs).collect())
+    assert found == [(0, 0, True), (0, 7, False), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (7, 1, False), (7, 7, True), (7, 7, True)]
+
+
+def made_up_pages() -> list[tuple]:
+    """Pages of shared and own lines, copies of whole pages, odd and very long texts."""
+    random = np.random.default_rng(11)
+    shared = [f"shared line {k}" for k in range(30)]
+    rows = []
+    for k in range(300):
+        lines = [f"own {k} {n}" if random.random() < 0.6 else shared[int(random.integers(0, 30) * random.random())] + " " * int(random.integers(0, 2)) for n in range(random.integers(1, 12))]
+        rows.append((k, "\n".join(lines), f"s{random.integers(0, 9)}"))
+    rows += [(None, rows[5][1], "s1"), (None, rows[6][1], None), rows[7], rows[7], (8, "shared line 0\nother", "s2"), (400, None, "s1"), (401, "", None), (402, "\n \n", "s3")]
+    return rows + [(403, "\n".join(["shared line 0", "x"] * 20_000), "s1"), (404, "shared line 0", "s1")]
+
+
+def test_lines_on_many_sites_go_from_every_page(spark):
+    rows = made_up_pages()
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        for line in (text or "").split("\n"):
+            sites[line.strip(" \t")].add(site)
+    spread = {line for line, found in sites.items() if len(found) >= 5 and line}
+    wanted = Counter()
+    for i, text, _ in rows:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if line.strip(" \t") not in spread]
+        wanted[i, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr("*", "1 line", "2 N_Lines", "3 page").repartition(4)
+    found = dedup_lines(docs)
+    assert len(spread) > 5 and found.columns == ["doc_id", "text", "source", "line", "page", "n_lines", "n_removed"]
+    assert Counter((r.doc_id, r.text, r.n_lines, r.n_removed) for r in found.collect()) == wanted
+
+
+def test_copied_pages_keep_lines_that_only_they_have(spark):
+    page = "\n".join(f"A line of the copied page, number {n}." for n in range(8))
+    rows = [(k, page.replace("number 3", f"number {k}") + "\nShare this page", f"s{k}") for k in range(20, 28)]
+    rows += [(k, f"Share this page\nA long line of its own that makes up most of page {k}.", f"s{k}") for k in range(6)]
+    rows += [(k, f"Page {k}.\n{page.splitlines()[0]}\n" + f"Much text that only page {k} has. " * 9, f"s{k}") for k in range(10, 16)]
+    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), keep_copied_pages=True).collect()}
+    assert all(found[k].text == f"A long line of its own that makes up most of page {k}." for k in range(6))
+    assert all(found[k].n_removed == 2 and found[k].text.count("\n") == 6 for k in range(20, 28))  # all but the line that other pages quote
 
 
 @pytest.mark.parametrize("shard_vectors", [30, 10_000])
