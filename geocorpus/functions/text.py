@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WS_RANGES = ((0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
              (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000))
-# The same set as the body of a regex character class, and as a plain string.
-WS = "".join(rf"\x{{{a:X}}}" if a == b else rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in WS_RANGES)
+# The same set as the body of a regex character class, and as a plain string.  \p{Z} holds all of it from U+0020 on
+# but U+0085.  One category and single characters are tested much faster than a list of ranges.
+WS = r"\x{9}\x{A}\x{B}\x{C}\x{D}\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\p{Z}"
 WS_CHARS = "".join(chr(c) for a, b in WS_RANGES for c in range(a, b + 1))
 
 # Entity patterns.  URL: scheme or www. plus the following non-space run.
@@ -38,8 +39,9 @@ EMOJI_PATTERN = r"[\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{FE0F}
 SMILEY_PATTERN = rf"[:;=]-?(?:[()]+|[DPp/](?:[{WS}]|\z))"
 WHITESPACE_RUN_PATTERN = rf"[{WS}]+"
 
-# The nine punctuation marks that become spaces.
+# The nine punctuation marks that become spaces, and a run of them and white space.
 PUNCTUATION = ".,!?:;=*-"
+GAP_PATTERN = rf"[{WS}{PUNCTUATION}]+"
 
 # Placeholders used when entities are marked instead of removed.
 URL_TOKEN = "$URL$"
@@ -128,11 +130,10 @@ def remove_entities(c: Column | str) -> Column:
 def clean_text(c: Column | str) -> Column:
     """The full cleaning chain; null stays null and empty stays empty.
 
-    After ``collapse_whitespace`` the only white space left is U+0020, so the
-    final trim can be Spark's plain space trim.
+    Punctuation becomes space and runs of space become one U+0020 in a single pass; that leaves no
+    other white space, so the final trim can be Spark's plain space trim.
     """
-    out = collapse_whitespace(punctuation_to_space(remove_entities(c)))
-    return F.trim(F.lower(out))
+    return F.trim(F.lower(F.regexp_replace(remove_entities(c), GAP_PATTERN, " ")))
 
 
 def tokenize_entities(c: Column | str) -> Column:

@@ -58,11 +58,18 @@ def test_punctuation_keeps_length(spark):
     assert out == "COVID 19  a b c d e f g h" and len(out) == len("COVID-19: a.b,c!d?e;f=g*h")
 
 
-def test_tokenize_marks_entities(spark):
-    df = spark.createDataFrame([("RT @x: hi #tag https://l.example/1 \U0001F637 :)",)], "t string")
-    out = df.select(X.tokenize_entities("t")).first()[0]
-    for token in ("$RESERVED$", "$MENTION$", "$HASHTAG$", "$URL$", "$EMOJI$", "$SMILEY$"):
-        assert token in out
+@pytest.mark.parametrize("raw,expected", [
+    ("RT @x: hi #tag https://l.example/1 \U0001F637 :)", " $RESERVED$ $MENTION$: hi $HASHTAG$ $URL$ $EMOJI$  $SMILEY$ "),
+    ("Start FAV: RT end", "Start $RESERVED$  $RESERVED$ end"), ("ART www.a.b, (ok) $5 a@b", "ART $URL$ (ok) $5 a$MENTION$"),
+    ("#भारत\n\u2764\uFE0F ;-D", "$HASHTAG$\n$EMOJI$$EMOJI$  $SMILEY$ "), ("nothing here", "nothing here")])
+def test_tokenize_marks_entities(spark, raw, expected):
+    assert spark.createDataFrame([(raw,)], "t string").select(X.tokenize_entities("t")).first()[0] == expected
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("  MiXed  Case ", "mixed  case"), ("\u3000\tÉÀ भारत ΣΑΣ\x85\n", "éà भारत σας"), ("\u200bX\u200b", "\u200bx\u200b"), (" \xa0 ", ""), ("A\nB", "a\nb")])
+def test_lower_trim(spark, raw, expected):
+    assert spark.createDataFrame([(raw,)], "t string").select(X.lower_trim("t")).first()[0] == expected
 
 
 def test_whitespace_set():
