@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocorpus.functions import locations as FL
+from geocorpus.operators import authors as A
 from geocorpus.operators import corpus as C
 from geocorpus.operators import corrections as CR
 from geocorpus.operators import locations as LO
+from geocorpus.operators import places as PL
 from geocorpus.operators import profiles as P
+from geocorpus.operators import replies as R
 from geocorpus.operators import sketches as SK
 from geocorpus.operators import summary as S
 from geocorpus.operators import terms as TM
@@ -366,6 +369,36 @@ def thread_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return TH.thread_sizes(TH.reply_thread_roots(TB.texts(spark, folder)))
 
 
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors ranked by how much of the conversation answers them."""
+    return R.author_influence(R.reply_links(TB.texts(spark, folder)))
+
+
+def reply_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the people an author exchanges replies with also reply to each other."""
+    return R.reply_triangles(R.reply_links(TB.texts(spark, folder)))
+
+
+def reply_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep in the densest part of the conversation each author is."""
+    return R.reply_core(R.reply_links(TB.texts(spark, folder)))
+
+
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's posts split into sessions without a pause of half an hour."""
+    return A.author_sessions(TB.posts(spark, folder))
+
+
+def author_location_at_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text record with its author's last known location at that time."""
+    return A.author_location_at_post(TB.posts(spark, folder), TB.texts(spark, folder))
+
+
+def place_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt city names among the places that authors typed, and the names they stand for."""
+    return PL.place_name_variants(TB.table(spark, folder, "typed_places"))
+
+
 def text_country_classifier(spark: SparkSession, folder: str, country: str = "in") -> DataFrame:
     return LR.text_country_classifier(TB.posts(spark, folder), TB.texts(spark, folder), country)
 
@@ -472,6 +505,17 @@ def resume_from_merged(spark: SparkSession, folder: str) -> DataFrame:
     return job.corpus(batches)
 
 
+def resume_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the job once its merged CSV files are written, then finish the corpus from these files in a new job."""
+    first, second = _job(spark, "stopped"), _job(spark, "from-csv")
+    posts, texts = TB.posts(spark, folder), TB.texts(spark, folder)
+    batches = sorted(r[0] for r in _daily(spark, folder).select("file_name").collect())
+    first.select_stage(posts, batches)
+    first.lookup_stage(texts, batches)
+    first.merge_stage(texts, batches)
+    return second.corpus(second.resume_from_csv(first.path("merged_csv")))
+
+
 def reuse_hydrated(spark: SparkSession, folder: str, country: str = "in") -> DataFrame:
     """Selected ids of daily batches whose lookup has not completed (failed lookups are redone)."""
     pending = _daily(spark, folder).select("file_name").join(

@@ -10,7 +10,7 @@ Layout under the job's root folder (all tables partitioned by ``file_name``, exc
 ``post_counts`` posts and mentioning posts per batch
 ``hydrated``    text records looked up per batch (Parquet)
 ``merged``      selected posts joined to their text, typed (Parquet)
-``merged_csv``  the same rows as CSV, nested values as JSON, if ``export_csv`` is set
+``merged_csv``  the same rows as CSV, nested values as JSON, unless ``export_csv`` is off
 ``cleaned``     the corpus: ``tweet_id, full_text, is_user_<label>_based`` CSV
 ``summary``     the cumulative summary CSV (appended, one row per batch)
 ``done``        completion markers (``file_name``, ``stage``, ``finished_at``)
@@ -38,6 +38,7 @@ from geocorpus.operators.summary import _flagged_deduped, _zero_fill, post_count
 from geocorpus.schemas import POSTS, author_flag, summary_names
 from geocorpus.sinks import batches as K
 from geocorpus.sources import jsonl as J
+from geocorpus.sources.merged_csv import read_merged_csv
 
 DONE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("stage", T.StringType()),
                             T.StructField("finished_at", T.TimestampType())])
@@ -55,7 +56,7 @@ class CorpusJob:
     root: str
     country: str = "in"
     label: str = "india"
-    export_csv: bool = False
+    export_csv: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -182,6 +183,17 @@ class CorpusJob:
         corpus = C.clean_corpus(merged.select("file_name", "tweet_id", "full_text", author_flag(self.label)), self.label)
         K.write_csv(corpus.select("tweet_id", "full_text", author_flag(self.label), "file_name"), self.path("cleaned"))
 
+    def resume_from_csv(self, merged_csv: str) -> list[str]:
+        """Write the corpus of all batches in a folder of merged CSV files, from these files alone; returns the batches.
+
+        The files may come from this job's ``merged_csv`` table or from elsewhere (see ``read_merged_csv``).
+        """
+        rows = read_merged_csv(self.spark, merged_csv, {"tweet_id": "bigint", "full_text": "string", author_flag(self.label): "int"})
+        batches = sorted(r[0] for r in rows.select("file_name").distinct().collect())
+        self.clean_stage(rows, batches)
+        self.mark(batches, ["clean"])
+        return batches
+
     def corpus(self, batches: list[str] | None = None) -> DataFrame:
         return K.read_corpus_csv(self.spark, self.path("cleaned"), batches).withColumnRenamed(
             "is_user_india_based", author_flag(self.label))

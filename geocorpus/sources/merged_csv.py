@@ -7,6 +7,8 @@ functions give those rows their types again without inferring anything.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,10 +56,40 @@ def type_merged_rows(text_rows: DataFrame) -> DataFrame:
         _empty_to_null("lang").alias("lang"))
 
 
-def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a merged CSV export (header, quoted multi-line cells) as text, then type it.
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path`` by their header line; only that line of each is read."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = system.listFiles(root, True), {}
+    while files.hasNext():
+        file = files.next()
+        if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(system.open(file.getPath()), "UTF-8"))
+            found.setdefault(reader.readLine().removeprefix("\ufeff"), []).append(file.getPath().toString())
+            reader.close()
+    return found
+
+
+def read_merged_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Rows of merged CSV files, one or more for each batch: ``file_name`` and the named ``columns`` with their types.
 
-    Typing treats empty and missing cells alike, as with stored text.
+    Columns are found by the names in each file's header, in whatever order they stand there; others are
+    ignored.  A file without one of them raises ``ValueError``.  An empty cell is null; any other text is kept
+    exactly.  The batch is that of the folder ``file_name=<batch>`` or else the name of the file.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in MERGED_TEXT_COLUMNS])
-    return type_merged_rows(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
+    # File paths are given as URLs, in which the folder's own escapes are escaped again.
+    address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    folder = F.url_decode(F.replace(F.url_decode(F.regexp_extract(address, "file_name=([^/]+)/", 1)), F.lit("+"), F.lit("%2B")))
+    batch = F.coalesce(F.nullif(folder, F.lit("")), F.url_decode(F.regexp_extract(address, r"([^/]+?)(?:\.csv)?(?:\.gz)?$", 1)))
+    rows = spark.createDataFrame([], ", ".join(["file_name string", *(f"`{name}` {kind}" for name, kind in columns.items())]))
+    for header, files in _headers(spark, path).items():
+        names = next(csv.reader([header]))
+        if missing := [name for name in columns if name not in names]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        # Unnamed and repeated columns get names of their own; the first of a name counts.
+        schema = T.StructType([T.StructField(name if name and name not in names[:k] else f"_column_{k}", T.StringType()) for k, name in enumerate(names)])
+        cells = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(files)
+        typed = [F.nullif(F.col(f"`{name}`"), F.lit("")).try_cast(kind).alias(name) for name, kind in columns.items()]
+        rows = rows.unionByName(cells.select(batch.alias("file_name"), *typed))
+    return rows

@@ -16,6 +16,7 @@ from geocorpus.plans import catalog
 from geocorpus.plans.job import CorpusJob
 from geocorpus.schemas import POSTS, TEXTS
 from geocorpus.sinks import batches as K
+from tests.conftest import rows_of_spark
 
 
 def loc(code):
@@ -203,3 +204,7 @@ def test_job_from_zip_archives(spark, tables):
         assert _summary_dict(CorpusJob(spark, f"{root}/job").summary()) == {"A": (2, 2, 0, 3, 0, 3, 0), "B": (1, 0, 1, 0, 0, 0, 0), "C": (0,) * 7}
     bad = spark.read.parquet(f"{root}/job/quarantine")
     assert {(r.file_name, r.line_no, r.reason) for r in bad.collect()} == {("A", 1, "malformed"), ("A", 4, "empty")}
+
+
+def test_corpus_from_merged_csv_files_alone(spark, small):
+    assert rows_of_spark(catalog.resume_from_csv(spark, small)) == rows_of_spark(catalog.corpus_rows(spark, small))

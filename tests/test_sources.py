@@ -8,6 +8,8 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from geocorpus.sources import archives as AR
 from geocorpus.sources import jsonl as J
 from geocorpus.sources import manifest as M
@@ -89,13 +91,28 @@ def test_merged_csv_round_trip(spark):
             ("en_geo_2020-02-01", "3", "", "", "", "", "1", "1", "NA", "", "", "")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in MC.MERGED_TEXT_COLUMNS))
     df.write.options(**MC.CSV_WRITE_OPTIONS).csv(folder + "/m", mode="overwrite")
-    back = MC.read_merged_csv(spark, folder + "/m").orderBy("tweet_id").collect()
+    columns = {"tweet_id": "bigint", "full_text": "string", "created_at_x": "timestamp", "is_user_india_based": "int"}
+    back = MC.read_merged_csv(spark, folder + "/m", columns).orderBy("tweet_id").collect()
     assert back[0].tweet_id == 2 and back[0].full_text is None
     assert back[1].full_text == "NA"
     assert back[2].tweet_id == 1223438156024512512 and back[2].full_text == 'He said "hi"\\n\nnext line'
     assert back[2].created_at_x is not None and back[2].is_user_india_based == 0
 
 
+def test_merged_csv_columns_are_found_by_name(spark, tmp_path):
+    """Files made up here, as other tools write them: named for their batch, columns in any order."""
+    (tmp_path / "day 1.csv").write_text('\ufeff,lang,is_user_india_based,full_text,tweet_id,full_text\n0,en,1,"a ""b"", \\\nNA",1223438156024512512,x\n1,,0,NA,2,\n', encoding="utf-8")
+    (tmp_path / "file_name=day+2").mkdir()
+    (tmp_path / "file_name=day+2" / "part-0.csv").write_text("tweet_id,full_text,is_user_india_based\n3,,1\n")
+    (tmp_path / "file_name=day+2" / "part-1.csv").write_text("")
+    columns = {"tweet_id": "bigint", "full_text": "string", "is_user_india_based": "int"}
+    rows = sorted(tuple(r) for r in MC.read_merged_csv(spark, str(tmp_path), columns).collect())
+    assert rows == [("day 1", 2, "NA", 0), ("day 1", 1223438156024512512, 'a "b", \\\nNA', 1), ("day+2", 3, None, 1)]
+    (tmp_path / "day 3.csv").write_text("tweet_id,text\n3,a\n")
+    with pytest.raises(ValueError, match="full_text, is_user_india_based"):
+        MC.read_merged_csv(spark, str(tmp_path), columns)
+
+
 def test_lines_that_are_not_one_object_with_an_integer_id(spark):
     """Lines damaged on purpose for this test, with what becomes of them."""
     lines = {'{"tweet_id": 5}': 5, '{"tweet_id": "5"}': 5, '{"tweet_id": -5, "geo": []}': -5, '﻿ {"tweet_id": 7, "x": 1}\r': 7,
