@@ -65,9 +65,9 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes that gives sources their target weights."""
+    """How many words of each document a mix takes that gives sources their target weights, and at which times of the training run."""
     mixed = mix_sources(table(spark, folder, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
