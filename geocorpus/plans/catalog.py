@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from geocorpus.functions import locations as FL
 from geocorpus.operators import authors as A
+from geocorpus.operators import bursts as BU
 from geocorpus.operators import corpus as C
 from geocorpus.operators import corrections as CR
+from geocorpus.operators import cube as CU
 from geocorpus.operators import locations as LO
+from geocorpus.operators import phrases as PH
 from geocorpus.operators import places as PL
 from geocorpus.operators import profiles as P
 from geocorpus.operators import replies as R
+from geocorpus.operators import search as SE
 from geocorpus.operators import sketches as SK
 from geocorpus.operators import summary as S
 from geocorpus.operators import terms as TM
@@ -337,6 +341,30 @@ def top_hashtags(spark: SparkSession, folder: str, country: str = "in") -> DataF
     return TM.top_hashtags(_joined(spark, folder, country))
 
 
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Set phrases of the corpus: words that follow each other far more often than chance."""
+    return PH.corpus_phrases(corpus_rows(spark, folder))
+
+
+def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a corpus term was used far more than usual."""
+    return BU.term_bursts(corpus_rows(spark, folder))
+
+
+def corpus_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the corpus by words; returns the ten best matches for each hashtag used with it."""
+    index = new_work_dir(spark, "search-index")
+    SE.build_index(corpus_rows(spark, folder), index)
+    return SE.search_index(spark, index, SE.hashtag_searches(_joined(spark, folder)))
+
+
+def location_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and distinct authors by country, state and week with all subtotals, from counts stored per batch."""
+    path = new_work_dir(spark, "location-counts")
+    CU.add_batches(TB.posts(spark, folder), path)
+    return CU.location_cube(spark, path)
+
+
 # Sketches and samples.
 
 def approx_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
