@@ -9,7 +9,11 @@ expected weight rather than drawn, so training has no sampling error.  Products
 of the two vector tables, normalised over all targets, give log-probabilities.
 
 A word's context is the last frequent word before it, or the start of the text.
-A rarer word is its class's probability times its smoothed share of the class.
+A rarer word has its class's probability times its share of the class in that
+context.  For this share, rarer words get vectors too, class by class: with
+the contexts' vectors given, words can be fitted apart from each other, each from the mean
+of its contexts alone.  So the number of words with vectors grows with the
+corpus, up to what a task can hold; words beyond keep their smoothed share.
 """
 
 from __future__ import annotations
@@ -31,11 +35,13 @@ from geocorpus.llm.words import lower_bytes
 
 CLASSES = 64
 TARGETS = 4096  # classes first, then the most frequent words
-COMMON = 1 << 18  # most frequent words whose counts every task holds; the others are joined
+COMMON = 1 << 18  # most words whose counts and vectors every task holds; the others are joined
+COUNT_STEPS = 16  # steps per doubling when the least count of these words is sought
 CONTEXTS_PER_BLOCK = 64
 TOKENS_AT_ONCE = 400_000
 END = xxhash.xxh3_64_intdigest(b" end") >> 1  # no word has a space
 WIDTH, NOISE, EPOCHS, RATE = 32, 20.0, 25, 0.02
+RARE_WIDTH, RARE_PENALTY, MOST_LIFT = 16, 2.0, 12.0
 
 
 def word_class(word: bytes) -> int:
@@ -102,13 +108,24 @@ class CommonWords:
 
 
 def common_words(counts: DataFrame) -> CommonWords:
-    """Collect the ``COMMON`` most frequent words; everything else about the counts stays in Spark."""
+    """Collect the most frequent words, at most ``COMMON``; everything else about the counts stays in Spark.
+
+    The least count that a word needs is read off a histogram of the counts, so no task sorts all words.
+    """
     totals = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()
     sizes = np.ones(CLASSES)
     for row in totals:
         sizes[row["class"]] += row.n + row.v
     # Ends of texts come first: they are the context at the start of a text.
-    top = counts.orderBy((F.col("word") != END), F.desc("n"), "word").limit(COMMON).toPandas()
+    step = F.floor(F.log2("n") * COUNT_STEPS)
+    least, held = 1 << 62, 0
+    for row in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("v"), F.min("n").alias("n")).collect(), reverse=True):
+        held += row.v
+        if held >= COMMON:
+            break
+        least = row.n
+    top = counts.where((F.col("n") >= least) | (F.col("word") == END)).toPandas()
+    top = top.assign(inner=top["word"] != END).sort_values(["inner", "n", "word"], ascending=[True, False, True], ignore_index=True)[["word", "class", "n"]]
     if not len(top) or top["word"][0] != END:
         top.loc[-1] = [END, 0, 0]
         top = top.sort_index()
@@ -150,7 +167,7 @@ def pair_counts(docs: DataFrame, common, text_col: str = "text") -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 seen, n = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1)
-                total = sums.setdefault(block, np.zeros(CONTEXTS_PER_BLOCK * TARGETS, np.float32))
+                total = sums.setdefault(block, np.zeros(CONTEXTS_PER_BLOCK * TARGETS, np.int64))
                 total[np.cumsum(seen, dtype=np.int64)] += n
         yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([zlib.compress(s.tobytes(), 1) for s in sums.values()], pa.binary())],
                               names=["block", "counts"])
@@ -208,19 +225,107 @@ def train(counts: np.ndarray, epochs: int = EPOCHS) -> LogBilinear:
     return model
 
 
-def fit_model(pairs: DataFrame) -> LogBilinear:
-    """Train in one task on the pair counts, whose size is fixed by the vocabulary, not by the corpus."""
+def fit_model(pairs: DataFrame) -> tuple[LogBilinear, np.ndarray]:
+    """Train in one task on the pair counts, whose size is fixed; also returns how often each class follows each context."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((TARGETS // CONTEXTS_PER_BLOCK, CONTEXTS_PER_BLOCK * TARGETS), np.float32)
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                counts[block] += np.frombuffer(zlib.decompress(packed), np.float32)
-        model = train(counts.reshape(TARGETS, TARGETS))
-        yield pa.record_batch([pa.array([p.tobytes()], pa.binary()) for p in (model.contexts, model.targets, model.biases)], names=["c", "t", "b"])
+                counts[block] = np.frombuffer(zlib.decompress(packed), np.int64)
+        counts = counts.reshape(TARGETS, TARGETS)
+        model = train(counts)
+        parts = (model.contexts, model.targets, model.biases, np.ascontiguousarray(counts[:, :CLASSES]))
+        yield pa.record_batch([pa.array([p.tobytes()], pa.binary()) for p in parts], names=["c", "t", "b", "classes"])
+
+    row = pairs.repartition(1).mapInArrow(fit, "c binary, t binary, b binary, classes binary").first()
+    c, t, b, classes = (np.frombuffer(bytes(x), np.float32) for x in row)
+    return LogBilinear(c.reshape(TARGETS, WIDTH), t.reshape(TARGETS, WIDTH), b), classes.reshape(TARGETS, CLASSES)
+
+
+@dataclass
+class RareWords:
+    """Vectors and biases of the rarer words among the common ones, and log-sums that make their shares of a class add up to one."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    biases: np.ndarray
+    log_sums: np.ndarray  # by class and context
+
+    def log10_lift(self, contexts: np.ndarray, targets: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """How much likelier than its share of its class each token is in its context; 0 for frequent words."""
+        lift = np.zeros(len(place))
+        rare = np.flatnonzero(targets < CLASSES)
+        lift[rare] = -self.log_sums[targets[rare], contexts[rare]]
+        rare = rare[place[rare] >= 0]
+        lift[rare] += np.minimum(np.einsum("ij,ij->i", self.contexts[contexts[rare]], self.words[place[rare]]) + self.biases[place[rare]], MOST_LIFT)
+        return lift / np.log(10)
 
-    row = pairs.repartition(1).mapInArrow(fit, "c binary, t binary, b binary").first()
-    c, t, b = (np.frombuffer(bytes(x), np.float32) for x in row)
-    return LogBilinear(c.reshape(TARGETS, WIDTH), t.reshape(TARGETS, WIDTH), b)
+
+def fit_class(contexts: np.ndarray, seen: np.ndarray, sums: np.ndarray, n: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors and biases of one class's words, and the log-sums over its words for every context.
+
+    ``seen`` tells how often the class follows each context, ``sums`` has the summed context vectors of each word, which
+    occurs ``n`` times.  Each word takes one Newton step of the estimation against noise that follows the class; the
+    penalty keeps words seen a few times close to their plain share.  Biases preserve the words' overall shares.
+    """
+    weight = seen / seen.sum()
+    middle = weight @ contexts
+    spread, axes = np.linalg.eigh((contexts - middle).T * weight @ (contexts - middle))
+    words = ((sums / n[:, None] - middle) @ axes / (np.maximum(spread, 0) + RARE_PENALTY / n[:, None])) @ axes.T
+    biases, shares = np.empty(len(n), np.float32), (n + 1) / size
+    total = np.full(len(contexts), max(1 - shares.sum(), 0.0))
+    for at in range(0, len(n), 256):
+        scores = contexts @ words[at:at + 256].T.astype(np.float32)
+        top = scores.max(axis=0)
+        biases[at:at + 256] = -top - np.log(weight @ np.exp(scores - top) + 1e-30)
+        total += np.exp(np.minimum(scores + biases[at:at + 256], MOST_LIFT)) @ shares[at:at + 256]
+    return words.astype(np.float32), biases, np.log(total).astype(np.float32)
+
+
+def fit_rare_words(docs: DataFrame, common, model: LogBilinear, classes: np.ndarray, text_col: str = "text") -> RareWords:
+    """Give the rarer words among the common ones a vector each, one class of words at a time."""
+    left, sizes, _ = np.linalg.svd(model.contexts, full_matrices=False)
+    vectors = np.ascontiguousarray((left * sizes)[:, :RARE_WIDTH])
+    shared = docs.sparkSession.sparkContext.broadcast((vectors, classes))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, (vectors, _) = common.value, shared.value
+        sums = np.zeros((len(table.words), RARE_WIDTH), np.float32)
+        for batch in batches:
+            for words, hashes, _ in token_streams(text_bytes(batch.column(0))):
+                place, targets = table.find(words, hashes)
+                rare = np.flatnonzero((targets < CLASSES) & (place >= 0))
+                if len(rare):
+                    contexts = contexts_of(targets, table.start)
+                    rare = rare[np.argsort(place[rare], kind="stable")]
+                    new = np.flatnonzero(np.diff(place[rare], prepend=-1))
+                    sums[place[rare[new]]] += np.add.reduceat(vectors[contexts[rare]], new)
+        used = np.flatnonzero(sums.any(axis=1))
+        groups = [(c, used[table.targets[used] == c]) for c in np.unique(table.targets[used])]
+        yield pa.record_batch([pa.array([c for c, _ in groups], pa.int32()), pa.array([g.astype(np.int32).tobytes() for _, g in groups], pa.binary()),
+                               pa.array([sums[g].tobytes() for _, g in groups], pa.binary())], names=["class", "places", "sums"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, (vectors, classes) = common.value, shared.value
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, used, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                places = np.flatnonzero(table.targets == number)
+                total = sums.setdefault(number, np.zeros((len(places), RARE_WIDTH)))
+                total[np.searchsorted(places, np.frombuffer(used, np.int32))] += np.frombuffer(part, np.float32).reshape(-1, RARE_WIDTH)
+        for number, total in sums.items():
+            fitted = fit_class(vectors, classes[:, number], total, table.counts[table.targets == number], table.class_sizes[number])
+            yield pa.record_batch([pa.array([number], pa.int32()), *[pa.array([p.tobytes()], pa.binary()) for p in fitted]], names=["class", "words", "biases", "log_sums"])
+
+    table = common.value
+    rare = RareWords(vectors, np.zeros((len(table.words), RARE_WIDTH), np.float32), np.zeros(len(table.words), np.float32), np.zeros((CLASSES, TARGETS), np.float32))
+    gathered = docs.select(text_col).mapInArrow(gather, "class int, places binary, sums binary").repartition(CLASSES, "class")
+    for row in gathered.mapInArrow(fit, "class int, words binary, biases binary, log_sums binary").collect():
+        places = table.targets == row["class"]
+        rare.words[places] = np.frombuffer(row.words, np.float32).reshape(-1, RARE_WIDTH)
+        rare.biases[places] = np.frombuffer(row.biases, np.float32)
+        rare.log_sums[row["class"]] = np.frombuffer(row.log_sums, np.float32)
+    return rare
 
 
 @lru_cache(maxsize=1)
@@ -243,7 +348,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     counts = stored(count_words(learnt, text_col), "word-counts")
     table = common_words(counts)
     common = spark.sparkContext.broadcast(table)
-    model = fit_model(pair_counts(learnt, common, text_col))
+    model, classes = fit_model(pair_counts(learnt, common, text_col))
+    rare_words = spark.sparkContext.broadcast(fit_rare_words(learnt, common, model, classes, text_col))
     packed = spark.sparkContext.broadcast((model.contexts.tobytes(), model.targets.tobytes(), model.biases.tobytes()))
     size = table.tokens + table.distinct + 1
     names = ["key", "doc", "word", "class", "n", "n_tokens", "n_known", "base", "score"]
@@ -256,10 +362,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             done = 0
             for words, hashes, starts in token_streams(text_bytes(batch.column(1))):
                 place, targets = table.find(words, hashes)
-                known = place >= 0
+                known, contexts = place >= 0, contexts_of(targets, table.start)
                 sums = [np.add.reduceat(x, starts) for x in (
                     np.ones(len(place), np.int64), (known & (table.counts[place] > 0)).astype(np.int64), np.where(known, bases[place], 0.0),
-                    log10[contexts_of(targets, table.start), targets].astype(float) + np.where(known, shares[place], 0.0))]
+                    log10[contexts, targets] + rare_words.value.log10_lift(contexts, targets, place) + np.where(known, shares[place], 0.0))]
                 texts, ids = len(starts), batch.column(0).slice(done, len(starts))
                 keys = key + np.arange(texts)
                 # The sums of common words go under a number that is no word's hash, the other words one by one.
