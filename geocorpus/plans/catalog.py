@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geocorpus.functions import locations as FL
 from geocorpus.operators import authors as A
 from geocorpus.operators import bursts as BU
+from geocorpus.operators import conversations as CO
 from geocorpus.operators import corpus as C
 from geocorpus.operators import corrections as CR
 from geocorpus.operators import cube as CU
@@ -30,6 +31,7 @@ from geocorpus.operators import sketches as SK
 from geocorpus.operators import summary as S
 from geocorpus.operators import terms as TM
 from geocorpus.operators import threads as TH
+from geocorpus.operators import topics as TO
 from geocorpus.operators import learning as LR
 from geocorpus.operators import updates as U
 from geocorpus.operators import validation as V
@@ -346,6 +348,11 @@ def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return PH.corpus_phrases(corpus_rows(spark, folder))
 
 
+def weekly_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """What the corpus talks about, and how much of each week each topic takes up."""
+    return TO.weekly_topics(corpus_rows(spark, folder))
+
+
 def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a corpus term was used far more than usual."""
     return BU.term_bursts(corpus_rows(spark, folder))
@@ -397,6 +404,11 @@ def thread_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return TH.thread_sizes(TH.reply_thread_roots(TB.texts(spark, folder)))
 
 
+def conversation_corpus(spark: SparkSession, folder: str, country: str = "in", label: str = "india") -> DataFrame:
+    """The texts of all reply threads in which some post mentions the country, in reading order."""
+    return CO.conversation_corpus(TB.posts(spark, folder), TB.texts(spark, folder), country, label)
+
+
 def author_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Authors ranked by how much of the conversation answers them."""
     return R.author_influence(R.reply_links(TB.texts(spark, folder)))
