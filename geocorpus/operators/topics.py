@@ -12,12 +12,14 @@ TERMS_KNOWN = 1 << 16  # the model on the driver holds a weight for each of thes
 LEAST_ROWS = 5
 MOST_SHARE = 0.3
 TERMS_SHOWN = 10
+STEP_SHARE = 0.2
 
 
-def weekly_topics(corpus: DataFrame, topics: int = 10, passes: int = 30, seed: int = 1) -> DataFrame:
+def weekly_topics(corpus: DataFrame, topics: int = 10, steps: int = 40, seed: int = 1) -> DataFrame:
     """Per week and topic: the topic's ``share`` of the week's texts and its heaviest ``terms`` with their weights.
 
-    Topics are learnt by latent Dirichlet allocation; every pass reads all texts.  Common English function words,
+    Topics are learnt by latent Dirichlet allocation in ``steps`` steps, each on a random fifth of the texts, so that a
+    text takes part about eight times; shares come from all texts.  Common English function words,
     terms of fewer than five texts and terms of more than three in ten texts tell no topics apart and are left out.
     Texts without any other term belong to no topic and don't count.  Weeks run from Monday, by the date in the
     batch name.  Topics are numbered from 1, the largest in the whole corpus first.
@@ -30,8 +32,10 @@ def weekly_topics(corpus: DataFrame, topics: int = 10, passes: int = 30, seed: i
     if common.where(F.col("count") <= MOST_SHARE * words.count()).isEmpty():
         return corpus.sparkSession.createDataFrame([], schema)
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERMS_KNOWN, minDF=LEAST_ROWS, maxDF=MOST_SHARE).fit(words)
-    counted = counter.transform(words).select("week_start", "features").checkpoint()
-    model = LDA(k=topics, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(counted)
+    # Inference costs far more than reading, so texts are dealt evenly over the tasks, however few files they came from.
+    tasks = max(corpus.sparkSession.sparkContext.defaultParallelism, words.rdd.getNumPartitions())
+    counted = counter.transform(words).select("week_start", "features").repartition(tasks).checkpoint()
+    model = LDA(k=topics, maxIter=steps, seed=seed, optimizer="online", subsamplingRate=STEP_SHARE, learningOffset=1.0).fit(counted)
     shares = model.transform(counted).select("week_start", F.posexplode(vector_to_array("topicDistribution")).alias("number", "part"))
     weekly = shares.groupBy("week_start", "number").agg(F.sum("part").alias("part")).checkpoint()
     totals = weekly.groupBy("week_start").agg(F.sum("part").alias("total")).where("total > 0")
