@@ -14,12 +14,15 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocorpus.llm.batches import in_batches, task_number, text_bytes
+from geocorpus.llm.batches import in_batches, text_bytes
 from geocorpus.llm.vocabulary import Vocabulary
 
 KEPT_WORDS = 500_000
@@ -106,8 +109,18 @@ class OpenSequences:
             yield from group
 
 
+def file_place() -> Column:
+    """A number that rises with the place, in a table that Spark wrote, of the stretch of a file that a row is read from.
+
+    Files are numbered in their names by the task that wrote them.  The stretch's first byte is added, which leaves
+    room for a sequence for each byte.  Rows that come from no such file have their task's number.
+    """
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return F.coalesce(file * SEQUENCES_PER_TASK + F.input_file_block_start(), F.spark_partition_id().cast("bigint") * SEQUENCES_PER_TASK)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, separator: int = 1, open_sequences: int = 128,
-                   with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   with_ids: bool = False, in_file_order: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens; one row per piece.
 
     A document is its token ids followed by ``separator``.  Only documents
@@ -117,6 +130,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, separa
     little-endian 32-bit integers), ``sequence_id``, ``offset`` (place in the
     sequence, without gaps) and, if asked for, ``ids``.  Null and empty texts
     are just the separator; repeated rows are packed each.
+
+    With ``in_file_order``, ``docs`` is a table that one job has written in the order of training.  Its files are
+    then packed each on their own, and sequences are numbered in the order of the files and the rows in them.
     """
     fields = [T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
               T.StructField("ids_crc32", T.LongType()), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
@@ -124,27 +140,32 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, separa
     schema = T.StructType([docs.schema[id_col], *fields])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, number, id_type = word_ids(tokenizer), task_number() * SEQUENCES_PER_TASK, pa.int64()
-        end, width, sequences = separator.to_bytes(4, "little"), 4 * capacity, OpenSequences(capacity, open_sequences)
+        lookup, id_type = word_ids(tokenizer), pa.int64()
+        end, width = separator.to_bytes(4, "little"), 4 * capacity
 
-        def closed() -> Iterator[list]:
+        def documents() -> Iterator[tuple]:
             nonlocal id_type
             for batch in batches:
                 id_type = batch.schema.field(0).type
-                for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-                    ids = lookup.of_text(text) + end
-                    for piece, at in enumerate(range(0, len(ids), width)):
-                        part = ids[at:at + width]
-                        item = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None)
-                        yield from sequences.add(item[3], [item])
+                yield from zip(batch.column(2).to_pylist(), batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True)
+
+        def closed(group: Iterator[tuple]) -> Iterator[list]:
+            sequences = OpenSequences(capacity, open_sequences)
+            for _, doc, text in group:
+                ids = lookup.of_text(text) + end
+                for piece, at in enumerate(range(0, len(ids), width)):
+                    part = ids[at:at + width]
+                    item = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None)
+                    yield from sequences.add(item[3], [item])
             yield from sequences.rest()
 
         def rows() -> Iterator[tuple]:
-            for n, items in enumerate(closed(), number):
-                offset = 0
-                for doc, piece, start, length, crc, part in items:
-                    yield (doc, piece, start, length, crc, n, offset) + (part,) * with_ids
-                    offset += length
+            for number, group in groupby(documents(), itemgetter(0)):
+                for n, items in enumerate(closed(group), number):
+                    offset = 0
+                    for doc, piece, start, length, crc, part in items:
+                        yield (doc, piece, start, length, crc, n, offset) + (part,) * with_ids
+                        offset += length
 
         out = rows()
         first = next(out, None)
@@ -153,4 +174,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, separa
             arrow = pa.schema([pa.field(f.name, t) for f, t in zip(schema, types, strict=True)])
             yield from in_batches((row for part in ([first], out) for row in part), arrow)
 
-    return docs.select(id_col, text_col).mapInArrow(pack, schema)
+    first_number = file_place() if in_file_order else F.spark_partition_id().cast("bigint") * SEQUENCES_PER_TASK
+    return docs.select(id_col, text_col, first_number.alias("__first_number")).mapInArrow(pack, schema)

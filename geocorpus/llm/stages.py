@@ -51,5 +51,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise and pack the documents; each row is a piece with its token ids and place."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER), with_ids=True)
+    """Tokenise and pack the documents; each row is a piece with its token ids and place.
+
+    Sequences are numbered in the training order in which the previous stage's table was written.
+    """
+    return pack_documents(docs, tokenizer_file(TOKENIZER), with_ids=True, in_file_order=True)
