@@ -204,7 +204,7 @@ def train(counts: np.ndarray, epochs: int = EPOCHS) -> LogBilinear:
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     offset, step = np.log(NOISE * noise), 0
     seen = counts.sum(axis=1)
-    blocks = np.array_split(np.argsort(-seen, kind="stable")[:max(1, int((seen > 0).sum()))], TARGETS // 128)
+    blocks = np.array_split(np.argsort(-seen, kind="stable")[:int((seen > 0).sum())], TARGETS // 128)
     for epoch in range(epochs):
         for block in random.permutation(len(blocks)):
             rows = blocks[block]

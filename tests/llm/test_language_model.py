@@ -1,4 +1,4 @@
-"""The language model's vectors for rarer words."""
+"""The language model: vectors for rarer words, and scores where little or nothing is learnt."""
 
 from __future__ import annotations
 
@@ -41,3 +41,10 @@ def test_rarer_words_are_likelier_after_their_context(spark):
     scores = {r.doc_id: r.score for r in rows}
     assert len(rows) == len(names) + len(others) + len(odd) and all(np.isfinite(r.score) and r.score < 0 for r in rows)
     assert scores[9004] > scores[9003] + 0.5 and scores[9004] > scores[9005]
+
+
+def test_scores_stay_finite_without_training_texts(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in LM.score_texts(docs, F.lit(False)).collect()}
+    assert {i: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for i, r in rows.items()} == {1: (4, 0, 0, 0.0), 2: (1, 0, 0, 0.0)}
+    assert all(np.isfinite(r.score) and r.score < 0 for r in rows.values())
