@@ -13,6 +13,7 @@ import pytest
 from geocorpus.llm import near_vectors as vectors_module
 from geocorpus.llm.components import connected_components
 from geocorpus.llm.exact_dedup import dedup_texts, rice_decode, rice_encode
+from geocorpus.llm.hot_keys import likely_in
 from geocorpus.llm.jaccard_join import jaccard_groups
 from geocorpus.llm.line_dedup import dedup_lines
 from geocorpus.llm.near_vectors import near_vectors
@@ -169,3 +170,10 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {**{k: 1 for k in range(1, 41)}, **{k: 100 for k in range(100, 130)}}
+
+
+def test_rows_without_a_wanted_key_stay_behind(spark):
+    rows = spark.range(-3000, 3000).selectExpr("xxhash64(id) row", "id")
+    wanted = rows.where("id % 50 = 0")
+    found = {r.id for r in likely_in(rows, wanted, "row").collect()}
+    assert {k for k in range(-3000, 3000) if k % 50 == 0} <= found and len(found) < 130
