@@ -14,7 +14,7 @@ from geocorpus.llm import near_vectors as vectors_module
 from geocorpus.llm.components import connected_components
 from geocorpus.llm.exact_dedup import dedup_texts, rice_decode, rice_encode
 from geocorpus.llm.hot_keys import likely_in
-from geocorpus.llm.jaccard_join import jaccard_groups
+from geocorpus.llm.jaccard_join import from_short_names, jaccard_groups, meetings, short_names
 from geocorpus.llm.line_dedup import dedup_lines
 from geocorpus.llm.near_vectors import near_vectors
 
@@ -177,3 +177,14 @@ def test_rows_without_a_wanted_key_stay_behind(spark):
     wanted = rows.where("id % 50 = 0")
     found = {r.id for r in likely_in(rows, wanted, "row").collect()}
     assert {k for k in range(-3000, 3000) if k % 50 == 0} <= found and len(found) < 130
+
+
+def test_regions_with_the_same_documents_count_once():
+    region, name = np.array([5, 5, 9, 9, 7, 3, 3, 3]), np.array([1, 2, 2, 1, 1, 4, 4, 2])
+    together, met = meetings(region, name)
+    groups = defaultdict(set)
+    for r, n in zip(together.tolist(), met.tolist(), strict=True):
+        groups[r].add(n)
+    assert sorted(map(sorted, groups.values())) == [[1, 2], [2, 4]]
+    keys = np.array([1, (1 << 63) - 1, 1 << 40])
+    assert from_short_names(short_names(keys)).tolist() == [k % (1 << 48) for k in keys.tolist()]
