@@ -21,6 +21,12 @@ def reply_links(texts: DataFrame) -> DataFrame:
     return posts.join(answered, "parent").where("user_id != to_user").groupBy("user_id", "to_user").agg(F.count(F.lit(1)).alias("replies"))
 
 
+def passed_on(scores: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each author receives when all pass on their scores.  Scores are never broadcast, as this is repeated many times."""
+    sent = scores.join(shares.hint("merge"), "user_id")
+    return sent.groupBy(F.col("to_user").alias("user_id")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+
+
 def author_influence(links: DataFrame, damping: float = DAMPING, precision: float = PRECISION) -> DataFrame:
     """Score authors by the replies they get, those from influential authors counting for more; scores sum to 1.
 
@@ -39,7 +45,7 @@ def author_influence(links: DataFrame, damping: float = DAMPING, precision: floa
     while True:
         parts = [total]
         for _ in range(STEPS):
-            moving = moving.join(shares, "user_id").groupBy(F.col("to_user").alias("user_id")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            moving = passed_on(moving, shares)
             parts.append(moving)
         moving = moving.checkpoint()
         parts[-1] = moving
