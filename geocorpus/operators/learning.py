@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geocorpus.functions import locations as L
 from geocorpus.functions.text import clean_text
+from geocorpus.operators.corpus import keep_nonempty
 from geocorpus.operators.dedup import dedup_keep_first
 
 # Feature size: 2^18 hashed term buckets.
@@ -30,9 +31,8 @@ def labelled_texts(posts: DataFrame, texts: DataFrame, country: str = "in") -> D
     d = dedup_keep_first(posts.select("file_name", "seq", "tweet_id", "tweet_locations"))
     d = d.where(F.col("tweet_id").isNotNull()).select(
         "file_name", "tweet_id", L.mentions_country(country).cast("double").alias("label"))
-    t = texts.select(F.col("id").alias("__id"), clean_text("full_text").alias("text"))
-    j = d.join(t, d["tweet_id"] == t["__id"], "inner")
-    return j.where(F.col("text") != "").select("file_name", "tweet_id", "text", "label")
+    t = texts.select(F.col("id").alias("__id"), keep_nonempty(clean_text("full_text"), "text"))
+    return d.join(t, d["tweet_id"] == t["__id"], "inner").select("file_name", "tweet_id", "text", "label")
 
 
 def text_pipeline(reg: float = 0.01, max_iter: int = 30) -> Pipeline:
@@ -76,10 +76,10 @@ def text_country_classifier(posts: DataFrame, texts: DataFrame, country: str = "
     ``id``, cleaned ``text``, ``probability`` of mentioning the country and
     ``predicted`` (0/1).
     """
-    model = fit_country_classifier(labelled_texts(posts, texts, country))
+    # Fitting reads the texts many times; they are cleaned and joined to their posts once.
+    model = fit_country_classifier(labelled_texts(posts, texts, country).checkpoint())
     ids = posts.where(F.col("tweet_id").isNotNull()).select(F.col("tweet_id").alias("__pid"))
-    orphans = texts.join(ids, texts["id"] == ids["__pid"], "left_anti").select("id", clean_text("full_text").alias("text"))
-    orphans = orphans.where(F.col("text") != "")
+    orphans = texts.join(ids, texts["id"] == ids["__pid"], "left_anti").select("id", keep_nonempty(clean_text("full_text"), "text"))
     return score_texts(model, orphans)
 
 
