@@ -26,13 +26,13 @@ def join_by_key(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "
 
 
 def likely_in(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose 64-bit hash ``key`` is in ``keyed``, and few others, without moving any.
+    """The ``rows`` whose ``key`` is in ``keyed``, and few others, without moving any.
 
     Keys set bits of a map of 8 MB at most, which is broadcast.  The more keys there are, the more other rows pass; a join
     afterwards leaves them out.
     """
-    mark = F.pmod(F.col(key), F.lit(MARKS)) + 1
-    maps = keyed.groupBy(F.bitmap_bucket_number(mark).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("__map"))
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS)) + 1
+    maps = keyed.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(mark).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("__map"))
     place = F.bitmap_bit_position(mark)
     byte = F.conv(F.hex(F.substring("__map", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = rows.withColumn("__bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(maps), "__bucket")

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geocorpus.llm.hot_keys import likely_in
 from geocorpus.operators import corpus as C
 from geocorpus.operators.locations import refine
 from geocorpus.operators.summary import _flagged_deduped, _zero_fill, post_counts
-from geocorpus.schemas import POSTS, author_flag, summary_names
+from geocorpus.schemas import NESTED_LOCATIONS, POSTS, author_flag, summary_names
 from geocorpus.sinks import batches as K
 from geocorpus.sources import jsonl as J
 from geocorpus.sources.merged_csv import read_merged_csv
@@ -120,7 +121,7 @@ class CorpusJob:
         if not batches:
             return
         posts = posts.where(F.col("file_name").isin(batches))
-        selected = self.store("selected", refine(C.selected_posts(posts, self.country), self.country, self.label), batches)
+        selected = self.store("selected", refine(K.by_batch(C.selected_posts(posts, self.country)), self.country, self.label), batches, grouped=True)
         K.write_id_list(selected, self.path("ids"))
         total, specific, outside = summary_names(self.label)[:3]
         # Every distinct id is one post, whatever row of it was kept; only the two key columns are read again.
@@ -141,7 +142,7 @@ class CorpusJob:
             return
         earlier = sorted(set(looked_up or []) & set(batches))
         ids = self.stored_selection(batches).where(F.col("tweet_id").isNotNull()).select("file_name", F.col("tweet_id").alias("id")).distinct()
-        found = ids.where(~F.col("file_name").isin(earlier)).join(texts, "id").select("file_name", *texts.columns)
+        found = ids.where(~F.col("file_name").isin(earlier)).join(likely_in(texts, ids, "id"), "id").select("file_name", *texts.columns)
         if earlier:
             reused = stored_lookups.where(F.col("file_name").isin(earlier)).join(ids, ["file_name", "id"], "left_semi")
             found = found.unionByName(reused, allowMissingColumns=True)
@@ -154,9 +155,14 @@ class CorpusJob:
             return
         kept = T.StructType([*texts.schema.fields, T.StructField("file_name", T.StringType())])
         hydrated = self.spark.read.schema(kept).parquet(self.path("hydrated")).where(F.col("file_name").isin(batches))
-        merged = self.store("merged", C.merge_content(self.stored_selection(batches), hydrated, batch_keyed=True), batches)
+        selected = self.stored_selection(batches)
+        columns = C.merge_content(selected, hydrated, batch_keyed=True).columns
+        # What follows from the nested locations is derived again after the join, so that they are moved only once.
+        posts = selected.withColumnsRenamed({f"{name}_raw": name for name in NESTED_LOCATIONS}).select(*POSTS.fieldNames())
+        joined = K.by_batch(C.merge_content(posts, hydrated, batch_keyed=True))
+        merged = self.store("merged", refine(joined, self.country, self.label).select(*columns), batches, grouped=True)
         if self.export_csv:
-            K.write_csv(merged, self.path("merged_csv"))
+            K.write_csv(merged, self.path("merged_csv"), grouped=True)
         self.mark(batches, ["merge"])
 
     def stored_selection(self, batches: list[str]) -> DataFrame:
@@ -164,9 +170,9 @@ class CorpusJob:
         none = refine(self.spark.createDataFrame([], POSTS), self.country, self.label)
         return self.spark.read.schema(none.schema).parquet(self.path("selected")).select(*none.columns).where(F.col("file_name").isin(batches))
 
-    def store(self, name: str, rows: DataFrame, batches: list[str] | None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, batches: list[str] | None, grouped: bool = False) -> DataFrame:
         """Write a stage table and read the batches' rows (all if None) back; none if the stage selected nothing."""
-        K.write_parquet(rows, self.path(name))
+        K.write_parquet(rows, self.path(name), grouped)
         back = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
         return back if batches is None else back.where(F.col("file_name").isin(batches))
 
@@ -177,11 +183,11 @@ class CorpusJob:
         return self.spark.read.schema(columns).parquet(self.path("merged")).where(F.col("file_name").isin(batches))
 
     def clean_stage(self, merged: DataFrame, batches: list[str]) -> None:
-        """Clean the merged rows once and write the corpus of ``batches``."""
+        """Clean the merged rows, which come from files of one batch each, once and write the corpus of ``batches``."""
         if not batches:
             return
         corpus = C.clean_corpus(merged.select("file_name", "tweet_id", "full_text", author_flag(self.label)), self.label)
-        K.write_csv(corpus.select("tweet_id", "full_text", author_flag(self.label), "file_name"), self.path("cleaned"))
+        K.write_csv(corpus.select("tweet_id", "full_text", author_flag(self.label), "file_name"), self.path("cleaned"), grouped=True)
 
     def resume_from_csv(self, merged_csv: str) -> list[str]:
         """Write the corpus of all batches in a folder of merged CSV files, from these files alone; returns the batches.
@@ -266,7 +272,7 @@ class CorpusJob:
         columns = ["file_name", "tweet_id", "full_text", author_flag(self.label)]
         merged = self.merged_rows(sorted(merged_here + fresh)).select(*columns)
         if merged_before:
-            merged = merged.unionByName(stored_merged.where(F.col("file_name").isin(merged_before)).select(*columns))
+            merged = merged.unionByName(K.by_batch(stored_merged.where(F.col("file_name").isin(merged_before)).select(*columns)))
         self.clean_stage(merged, processed)
         self.summary_stage(manifest, posts, merged, processed)
         self.mark(processed, ["clean", "summary"])
