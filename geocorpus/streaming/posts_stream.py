@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geocorpus.functions import locations as FL
+from geocorpus.llm.hot_keys import likely_in
 from geocorpus.operators import corpus as C
 from geocorpus.operators.dedup import dedup_keep_first
 from geocorpus.operators.summary import summary_counts
@@ -112,7 +113,8 @@ def corpus_handler(root: str, texts: DataFrame, country: str = "in", label: str
         kept = new_first_rows(batch, root, epoch)
         sel = C.filter_country_posts(kept, country).select(
             "file_name", "tweet_id", FL.author_in_country(country).alias(f"is_user_{label}_based"))
-        txt = texts.select(F.col("id").alias("__text_id"), "full_text")
+        ids = sel.select(F.col("tweet_id").alias("id"))
+        txt = likely_in(texts, ids, "id").select(F.col("id").alias("__text_id"), "full_text")
         joined = sel.join(txt, sel["tweet_id"] == txt["__text_id"], "left").drop("__text_id")
         write_epoch(C.clean_corpus(joined, label), root, "corpus", epoch, partition_by="file_name")
     return handle
