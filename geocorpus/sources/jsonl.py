@@ -64,7 +64,11 @@ def data_lines(post_lines: DataFrame) -> DataFrame:
 
 def scan_jsonl(post_lines: DataFrame) -> DataFrame:
     """Typed post rows of the data member lines; repeats kept, bad lines left out."""
-    parsed = parse_lines(data_lines(post_lines))
+    return good_lines(parse_lines(data_lines(post_lines)))
+
+
+def good_lines(parsed: DataFrame) -> DataFrame:
+    """The posts among parsed lines."""
     return parsed.where(F.col("reason").isNull()).select(
         "file_name", F.col("line_no").alias("seq"), "tweet_id", "created_at",
         "user_location", "geo", "place", "tweet_locations")
@@ -72,7 +76,11 @@ def scan_jsonl(post_lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(post_lines: DataFrame) -> DataFrame:
     """Every data line that cannot become a post, unchanged, with its reason."""
-    parsed = parse_lines(data_lines(post_lines))
+    return bad_lines(parse_lines(data_lines(post_lines)))
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Those of parsed lines that are not posts, with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "member", "line_no", "line", "reason")
 
 

@@ -146,8 +146,11 @@ def place_update_handler(root: str) -> Callable[[DataFrame, int], None]:
     The current location is merged from these rows on reading, so a micro-batch never rewrites the whole table.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(J.quarantine_bad_lines(batch), root, "quarantine", epoch)
-        scanned = J.scan_jsonl(batch)
+        # The few files of a micro-batch are dealt over all cores, and each line is parsed once.
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
+        parsed = J.parse_lines(J.data_lines(batch).repartition(tasks, "line_no")).checkpoint()
+        write_epoch(J.bad_lines(parsed), root, "quarantine", epoch)
+        scanned = J.good_lines(parsed)
         w = Window.partitionBy("tweet_id").orderBy(F.col("seq").desc())
         last = scanned.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
         write_epoch(last, root, "place_updates", epoch)
