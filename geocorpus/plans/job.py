@@ -10,7 +10,7 @@ Layout under the job's root folder (all tables partitioned by ``file_name``, exc
 ``post_counts`` posts and mentioning posts per batch
 ``hydrated``    text records looked up per batch (Parquet)
 ``merged``      selected posts joined to their text, typed (Parquet)
-``merged_csv``  the same rows as CSV, nested values as JSON, unless ``export_csv`` is off
+``merged_csv``  the same rows as gzipped CSV, nested values as JSON, unless ``export_csv`` is off
 ``cleaned``     the corpus: ``tweet_id, full_text, is_user_<label>_based`` CSV
 ``summary``     the cumulative summary CSV (appended, one row per batch)
 ``done``        completion markers (``file_name``, ``stage``, ``finished_at``)
@@ -162,7 +162,7 @@ class CorpusJob:
         joined = K.by_batch(C.merge_content(posts, hydrated, batch_keyed=True))
         merged = self.store("merged", refine(joined, self.country, self.label).select(*columns), batches, grouped=True)
         if self.export_csv:
-            K.write_csv(merged, self.path("merged_csv"), grouped=True)
+            K.write_csv(merged, self.path("merged_csv"), grouped=True, compression="gzip")
         self.mark(batches, ["merge"])
 
     def stored_selection(self, batches: list[str]) -> DataFrame:

@@ -59,13 +59,14 @@ def type_merged_rows(text_rows: DataFrame) -> DataFrame:
 def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The CSV files under ``path`` by their header line; only that line of each is read."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, conf = jvm.org.apache.hadoop.fs.Path(path), spark.sparkContext._jsc.hadoopConfiguration()
+    system, codecs = root.getFileSystem(conf), jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
     files, found = system.listFiles(root, True), {}
     while files.hasNext():
         file = files.next()
         if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(system.open(file.getPath()), "UTF-8"))
+            stream, codec = system.open(file.getPath()), codecs.getCodec(file.getPath())
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
             found.setdefault(reader.readLine().removeprefix("\ufeff"), []).append(file.getPath().toString())
             reader.close()
     return found

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from geocorpus.operators.corpus import selected_posts
 from geocorpus.operators.learning import labelled_texts
 from geocorpus.operators.replies import passed_on
 from geocorpus.schemas import POSTS
 from geocorpus.sinks.batches import by_batch, stored_batches, write_csv
+from geocorpus.sources.merged_csv import read_merged_csv
 from geocorpus.streaming import posts_stream
 
 
@@ -40,3 +42,20 @@ def test_lines_of_a_micro_batch_are_parsed_once(spark, tmp_path, monkeypatch):
     assert len(calls) == 1
     assert [r.tweet_id for r in spark.read.parquet(f"{tmp_path}/place_updates").collect()] == [5]
     assert [r.reason for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == ["malformed"]
+
+
+def test_compressed_csv_exports_are_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 'x "y",\nz'), ("b", 2, None)], "file_name string, tweet_id bigint, full_text string")
+    write_csv(rows, f"{tmp_path}/csv", compression="gzip")
+    assert list(tmp_path.glob("csv/file_name=a/*.csv.gz"))
+    back = read_merged_csv(spark, f"{tmp_path}/csv", {"tweet_id": "bigint", "full_text": "string"})
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1, 'x "y",\nz'), ("b", 2, None)]
+
+
+def test_only_keys_of_posts_about_other_countries_are_moved(spark):
+    place = {"in": [("in", None, None, None)], "us": [("us", None, None, None)]}
+    rows = [("a", seq, tweet_id, None, 7, None, None, None, None, place[code]) for seq, tweet_id, code in ((0, 1, "us"), (1, 1, "in"), (2, 2, "in"), (3, 2, "us"))]
+    selected = selected_posts(spark.createDataFrame(rows, POSTS))
+    assert [(r.seq, r.tweet_id, r.user_id) for r in selected.collect()] == [(2, 2, 7)]
+    plan = selected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("CASE WHEN array_contains")
