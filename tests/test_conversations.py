@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from geocorpus.operators.conversations import reading_positions
-from geocorpus.operators.topics import weekly_topics
+from geocorpus.operators.topics import expected_log, infer_topics, weekly_topics
 from geocorpus.plans import catalog
 
 
@@ -77,3 +77,14 @@ def test_topics_follow_the_weeks(spark):
     shares = {str(r.week_start): r.share for r in found if groups[r.topic] == {"t0"}}
     assert shares == {"2020-03-02": pytest.approx(0.75, abs=0.05), "2020-03-09": pytest.approx(0.5, abs=0.05), "2020-03-16": pytest.approx(0.25, abs=0.05)}
     assert weekly_topics(corpus.limit(0)).collect() == []
+
+
+def test_topics_of_many_texts_are_inferred_at_once():
+    random = np.random.default_rng(4)
+    chances, prior = random.random((50, 6, 3)), np.array([0.2, 0.5, 0.3])
+    counts = random.integers(0, 3, (50, 6)).astype(float)
+    together = infer_topics(counts, chances, prior)
+    for row, own, found in zip(counts, chances, together, strict=True):
+        part = np.exp(expected_log(found))
+        assert found == pytest.approx(prior + part * ((row / (own @ part)) @ own), abs=0.01)
+        assert found.sum() == pytest.approx(prior.sum() + row.sum())
