@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from geocorpus.llm import jaccard_join
 from geocorpus.llm import near_vectors as vectors_module
 from geocorpus.llm.components import connected_components
 from geocorpus.llm.exact_dedup import dedup_texts, rice_decode, rice_encode
@@ -188,3 +190,11 @@ def test_regions_with_the_same_documents_count_once():
     assert sorted(map(sorted, groups.values())) == [[1, 2], [2, 4]]
     keys = np.array([1, (1 << 63) - 1, 1 << 40])
     assert from_short_names(short_names(keys)).tolist() == [k % (1 << 48) for k in keys.tolist()]
+
+
+def test_large_texts_reach_python_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_join_in_regions", lambda docs, *_: docs.select("text").mapInArrow(
+        lambda batches: (pa.record_batch([pa.array([batch.nbytes])], names=["size"]) for batch in batches), "size bigint").collect())
+    docs = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "repeat('text ', 100000) AS text")
+    sizes = [row.size for row in jaccard_join.jaccard_groups(docs)]
+    assert sum(sizes) > 15_000_000 and max(sizes) < 6_000_000
