@@ -3,6 +3,7 @@
 Layout under the job's root folder (all tables partitioned by ``file_name``, except counts and markers):
 
 ==============  =========================================================
+``lines``       raw lines copied out of zip archives, if the run starts from these (Parquet, a folder for each run, no partitions)
 ``parsed``      raw lines parsed to posts or reasons (Parquet), if the run starts from raw lines
 ``quarantine``  raw lines that could not become posts (Parquet)
 ``selected``    the selected posts, deduplicated and flattened (Parquet)
@@ -26,6 +27,7 @@ loop over batches; the driver only sees the batch list.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,9 @@ DONE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Struct
                             T.StructField("finished_at", T.TimestampType())])
 
 
+LINES_BYTES = 16 << 20  # of compressed lines that one task reads at a time
+
+
 def _has(stage: str) -> F.Column:
     return F.coalesce(F.array_contains("d", F.lit(stage)), F.lit(False))
 
@@ -106,6 +111,16 @@ class CorpusJob:
 
     # Stages --------------------------------------------------------------
 
+    def copy_lines(self, lines: DataFrame) -> DataFrame:
+        """Store raw lines as they come and read them back in small parts.
+
+        One task has to read an archive, however large.  It passes the lines on like this without gathering them, and
+        many tasks go on from there.
+        """
+        path = f"{self.path('lines')}/{uuid.uuid4().hex}"
+        lines.write.option("compression", "zstd").option("parquet.block.size", LINES_BYTES).parquet(path)
+        return self.spark.read.schema(lines.schema).parquet(path)
+
     def read_lines(self, lines: DataFrame) -> DataFrame:
         """Posts of raw batch lines (``file_name, member, line_no, line``), each parsed once.
 

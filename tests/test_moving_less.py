@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zipfile
+
 from geocorpus.operators.corpus import selected_posts
 from geocorpus.operators.learning import labelled_texts
 from geocorpus.operators.replies import passed_on
-from geocorpus.schemas import POSTS
+from geocorpus.plans import catalog, job
+from geocorpus.schemas import POSTS, TEXTS
 from geocorpus.sinks.batches import by_batch, stored_batches, write_csv
 from geocorpus.sources.merged_csv import read_merged_csv
 from geocorpus.streaming import posts_stream
@@ -59,3 +62,16 @@ def test_only_keys_of_posts_about_other_countries_are_moved(spark):
     assert [(r.seq, r.tweet_id, r.user_id) for r in selected.collect()] == [(2, 2, 7)]
     plan = selected._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("CASE WHEN array_contains")
+
+
+def test_lines_are_parsed_apart_from_the_task_that_reads_their_archive(spark, tmp_path, monkeypatch):
+    plans, parse = [], job.J.parse_lines
+    monkeypatch.setattr(job.J, "parse_lines", lambda lines: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()) or parse(lines))
+    (tmp_path / "zip").mkdir()
+    with zipfile.ZipFile(tmp_path / "zip" / "a.zip", "w") as archive:  # one post made up for this test
+        archive.writestr("a.json", '{"tweet_id": 5, "tweet_locations": [{"country_code": "in"}]}\n')
+    listed = spark.createDataFrame([("a", "a.json")], "file_name string, member_name string")
+    texts = spark.createDataFrame([(5, None, "Hello", "en", 7, None, None, None, None)], TEXTS)
+    corpus = catalog.corpus_of_archives(spark, f"{tmp_path}/zip", listed, texts, f"{tmp_path}/job")
+    assert [(r.tweet_id, r.full_text) for r in corpus.collect()] == [(5, "hello")]
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
