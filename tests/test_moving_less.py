@@ -9,6 +9,7 @@ from geocorpus.operators.learning import labelled_texts
 from geocorpus.operators.replies import passed_on
 from geocorpus.plans import catalog, job
 from geocorpus.schemas import POSTS, TEXTS
+from geocorpus.sinks import batches
 from geocorpus.sinks.batches import by_batch, stored_batches, write_csv
 from geocorpus.sources.merged_csv import read_merged_csv
 from geocorpus.streaming import posts_stream
@@ -64,6 +65,16 @@ def test_only_keys_of_posts_about_other_countries_are_moved(spark):
     assert plan.index("Window") < plan.index("CASE WHEN array_contains")
 
 
+def test_tasks_that_write_read_small_splits(spark, tmp_path, monkeypatch):
+    key, seen, group = "spark.sql.files.maxPartitionBytes", [], batches.by_batch
+    before = spark.conf.get(key)
+    monkeypatch.setattr(batches, "by_batch", lambda rows: seen.append(spark.conf.get(key)) or group(rows))
+    rows = spark.createDataFrame([("a", 1)], "file_name string, n int")
+    batches.write_parquet(rows, f"{tmp_path}/rows")
+    write_csv(rows, f"{tmp_path}/csv")
+    assert seen == ["16m", "16m"] and spark.conf.get(key) == before
+
+
 def test_lines_are_parsed_apart_from_the_task_that_reads_their_archive(spark, tmp_path, monkeypatch):
     plans, parse = [], job.J.parse_lines
     monkeypatch.setattr(job.J, "parse_lines", lambda lines: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()) or parse(lines))
