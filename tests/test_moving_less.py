@@ -6,6 +6,7 @@ import zipfile
 
 from geocorpus.operators.corpus import selected_posts
 from geocorpus.operators.learning import labelled_texts
+from geocorpus.operators.locations import refine
 from geocorpus.operators.replies import passed_on
 from geocorpus.plans import catalog, job
 from geocorpus.schemas import POSTS, TEXTS
@@ -75,6 +76,12 @@ def test_tasks_that_write_read_small_splits(spark, tmp_path, monkeypatch):
     assert seen == ["16m", "16m"] and spark.conf.get(key) == before
 
 
+def test_rows_are_sorted_before_columns_are_derived(spark):
+    posts = spark.createDataFrame([("a", 0, 1, None, 7, None, None, None, None, None)], POSTS)
+    plan = refine(by_batch(posts))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("user_location_city") < plan.index("Sort [file_name")
+
+
 def test_lines_are_parsed_apart_from_the_task_that_reads_their_archive(spark, tmp_path, monkeypatch):
     plans, parse = [], job.J.parse_lines
     monkeypatch.setattr(job.J, "parse_lines", lambda lines: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()) or parse(lines))
