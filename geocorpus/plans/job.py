@@ -39,6 +39,7 @@ from geocorpus.operators import corpus as C
 from geocorpus.operators.locations import refine
 from geocorpus.operators.summary import _flagged_deduped, _zero_fill, post_counts
 from geocorpus.schemas import NESTED_LOCATIONS, POSTS, author_flag, summary_names
+from geocorpus.session import settings
 from geocorpus.sinks import batches as K
 from geocorpus.sources import jsonl as J
 from geocorpus.sources.merged_csv import read_merged_csv
@@ -174,8 +175,12 @@ class CorpusJob:
         columns = C.merge_content(selected, hydrated, batch_keyed=True).columns
         # What follows from the nested locations is derived again after the join, so that they are moved only once.
         posts = selected.withColumnsRenamed({f"{name}_raw": name for name in NESTED_LOCATIONS}).select(*POSTS.fieldNames())
-        joined = K.by_batch(C.merge_content(posts, hydrated, batch_keyed=True))
-        merged = self.store("merged", refine(joined, self.country, self.label).select(*columns), batches, grouped=True)
+        # Both sides are divided by batch before the join, so that the wider joined rows are written where they arise.
+        parts = K.count_parts(posts, hydrated)
+        joined = C.merge_content(K.in_parts(posts, "tweet_id", parts, "__part"), K.in_parts(hydrated, "id", parts, "__part").hint("merge"),
+                                 batch_keyed=True, part="__part").sortWithinPartitions("file_name")
+        with settings(self.spark, K.JOIN_IN_PARTS):
+            merged = self.store("merged", refine(joined, self.country, self.label).select(*columns), batches, grouped=True)
         if self.export_csv:
             K.write_csv(merged, self.path("merged_csv"), grouped=True, compression="gzip")
         self.mark(batches, ["merge"])

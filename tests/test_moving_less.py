@@ -82,6 +82,27 @@ def test_rows_are_sorted_before_columns_are_derived(spark):
     assert 0 < plan.index("user_location_city") < plan.index("Sort [file_name")
 
 
+def test_merged_rows_are_written_where_they_were_joined(spark, tmp_path, monkeypatch):
+    plans, write = {}, batches.write_parquet
+    monkeypatch.setattr(batches, "PART_ROWS", 2)
+
+    def noted(rows, path, grouped=False):
+        plans[path.rsplit("/", 1)[1]] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, grouped)
+
+    monkeypatch.setattr(batches, "write_parquet", noted)
+    place = [("in", None, None, None)]
+    posts = [(name, seq, tweet_id, None, 7, None, None, None, None, place)
+             for name, seq, tweet_id in (("a", 0, 1), ("a", 1, 2), ("a", 2, 3), ("a", 3, None), ("b", 0, 1))]
+    texts = [(i, None, text, "en", 7, None, None, None, None) for i, text in ((1, "x"), (1, "y"), (3, "z"), (9, "w"))]
+    runner = job.CorpusJob(spark, str(tmp_path))
+    runner.run(spark.createDataFrame([("a",), ("b",)], "file_name string"), spark.createDataFrame(posts, POSTS), spark.createDataFrame(texts, TEXTS))
+    merged = runner.merged_rows(["a", "b"]).select("file_name", "tweet_id", "full_text").collect()
+    assert sorted(map(str, map(tuple, merged))) == sorted(map(str, [
+        ("a", 1, "x"), ("a", 1, "y"), ("a", 2, None), ("a", 3, "z"), ("a", None, None), ("b", 1, "x"), ("b", 1, "y")]))
+    assert plans["merged"].index("Join") < plans["merged"].index("Exchange") and "ENSURE_REQUIREMENTS" not in plans["merged"]
+
+
 def test_lines_are_parsed_apart_from_the_task_that_reads_their_archive(spark, tmp_path, monkeypatch):
     plans, parse = [], job.J.parse_lines
     monkeypatch.setattr(job.J, "parse_lines", lambda lines: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()) or parse(lines))
